@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import file_month, safe_ratio, year_month
 from tripmart.operators.enrich import broadcast_bounded
+from tripmart.operators.staging import valid_trip
 from tripmart.schemas import DEFAULT_AIRPORT_ZONES
 
 ZONE_GROUP = ("pickup_borough", "pickup_zone")
@@ -60,6 +61,16 @@ CONTENT_FIELDS = (
 )
 
 
+def money_order_key(c: str) -> Column:
+    """A dollar sum as a sort key, rounded to 1e-6.
+
+    Money sums are whole cents, but a double sum carries rounding noise that
+    depends on the order rows were added; two groups with the same revenue must
+    compare equal, so ranks and ties are decided on the rounded value.
+    """
+    return F.round(F.col(c), 6)
+
+
 def _ties(*keys: str) -> list[Column]:
     return [F.col(k).asc_nulls_last() for k in keys]
 
@@ -109,7 +120,7 @@ def zone_revenue_rank(daily: DataFrame) -> DataFrame:
         F.sum("gross_revenue").alias("gross_revenue"),
         F.sum("trip_count").cast("bigint").alias("trip_count"),
     )
-    by_revenue = F.col("gross_revenue").desc_nulls_last()
+    by_revenue = money_order_key("gross_revenue").desc_nulls_last()
     return agg.select(
         *ZONE_GROUP,
         "gross_revenue",
@@ -461,3 +472,20 @@ def approx_distinct_zone_pairs_daily(fact: DataFrame, rsd: float = DISTINCT_RSD)
         F.count(F.lit(1)).alias("exact_trips"),
         F.approx_count_distinct(pair, rsd).alias("distinct_pairs"),
     )
+
+
+def file_summary(typed: DataFrame) -> DataFrame:
+    """Per (file, landing): rows, valid rows, pickup range and rows off the file's month."""
+    month = file_month("source_file")
+    pickup = F.col("pickup_at")
+    agg = typed.groupBy("source_file", "loaded_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.coalesce(valid_trip(), F.lit(False))).alias("valid_rows"),
+        F.min(pickup).alias("min_pickup"),
+        F.max(pickup).alias("max_pickup"),
+        F.count_if(pickup.isNotNull() & month.isNotNull() & (year_month(pickup) != month)).alias("off_month_rows"),
+    )
+    return agg.select(
+        "source_file", "loaded_at", "rows", "valid_rows", "min_pickup", "max_pickup",
+        file_month("source_file").alias("file_month"), "off_month_rows",
+    )

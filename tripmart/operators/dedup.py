@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LATEST_FIRST = (F.col("loaded_at").desc_nulls_last(), F.col("source_file").desc_nulls_last())
 
+def latest_first() -> tuple[Column, Column]:
+    """Newest ``loaded_at`` first, then the greatest ``source_file``."""
+    return F.col("loaded_at").desc_nulls_last(), F.col("source_file").desc_nulls_last()
 
-def dedup_latest(df: DataFrame, key: str = "trip_id", order: Sequence[Column] = LATEST_FIRST) -> DataFrame:
+
+def dedup_latest(df: DataFrame, key: str = "trip_id", order: Sequence[Column] | None = None) -> DataFrame:
     """One row per ``key``: the first under ``order`` (newest ``loaded_at``, then greatest file).
 
     ``row_number() = 1`` over a window lets Spark plan a partial top-1 per key
     before the shuffle, so at most one row per key and map task crosses the
     network; the key is a hash of the file position, so no partition is hot.
     """
-    w = Window.partitionBy(key).orderBy(*order)
+    w = Window.partitionBy(key).orderBy(*(latest_first() if order is None else order))
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

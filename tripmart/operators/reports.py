@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import round_half_away, safe_ratio
+from tripmart.operators.analytics import money_order_key
 
 ZONE_GROUP = ("pickup_borough", "pickup_zone")
 
@@ -95,7 +96,7 @@ def top_zones_by_revenue(daily: DataFrame, k: int = 20) -> DataFrame:
         F.sum("trip_count").cast("bigint").alias("trip_count"),
     )
     agg = agg.withColumn("revenue_per_trip", safe_ratio("gross_revenue", "trip_count"))
-    return agg.orderBy(F.col("gross_revenue").desc_nulls_last(), *_ties(*ZONE_GROUP)).limit(k)
+    return agg.orderBy(money_order_key("gross_revenue").desc_nulls_last(), *_ties(*ZONE_GROUP)).limit(k)
 
 
 def filter_late_night(hourly: DataFrame, lo: int = LATE_NIGHT_HOURS[0], hi: int = LATE_NIGHT_HOURS[1]) -> DataFrame:

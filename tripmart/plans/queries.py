@@ -31,7 +31,7 @@ from tripmart.operators.staging import (
     type_trips as type_raw_trips,
     valid_trip,
 )
-from tripmart.functions.columns import file_month, trip_key, year_month
+from tripmart.functions.columns import trip_key
 from tripmart.plans.warehouse import Warehouse
 from tripmart.schemas import ACCEPTED_PAYMENT_TYPES, LINEAGE
 from tripmart.session import fresh_dir
@@ -397,25 +397,8 @@ def duplicate_trip_content(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.duplicate_trip_content(fact(spark, folder))
 
 
-def file_summary(typed: DataFrame) -> DataFrame:
-    """Per (file, landing): rows, valid rows, pickup range and rows off the file's month."""
-    month = file_month("source_file")
-    pickup = F.col("pickup_at")
-    agg = typed.groupBy("source_file", "loaded_at").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.coalesce(valid_trip(), F.lit(False))).alias("valid_rows"),
-        F.min(pickup).alias("min_pickup"),
-        F.max(pickup).alias("max_pickup"),
-        F.count_if(pickup.isNotNull() & month.isNotNull() & (year_month(pickup) != month)).alias("off_month_rows"),
-    )
-    return agg.select(
-        "source_file", "loaded_at", "rows", "valid_rows", "min_pickup", "max_pickup",
-        file_month("source_file").alias("file_month"), "off_month_rows",
-    )
-
-
 def file_load_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return file_summary(type_landed_frames(read_landed(spark, folder).trips))
+    return analytics.file_summary(type_landed_frames(read_landed(spark, folder).trips))
 
 
 def late_arriving_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,19 +155,19 @@ def _file_schema(spark: SparkSession, path: str) -> T.StructType | None:
         return None
 
 
-def scan_trip_files(
+def read_trip_files(
     spark: SparkSession,
     root: str,
     months: Sequence[str] | None = None,
     loaded_at=None,
-) -> LandingScan:
-    """Read trip files under ``root`` into raw rows, tolerating unreadable files.
+) -> tuple[list[DataFrame], list[TripFile], list[TripFile]]:
+    """Trip files under ``root`` as landed rows with lineage, one frame per file layout.
 
     Files are grouped by their Parquet schema; each group is read once with its
-    explicit schema (so inference never trips over a bad file), tagged with
-    lineage and packed into ``src``.  The plan grows with the number of layouts,
-    not the number of files.  Files whose footer cannot be read are skipped and
-    listed in ``unreadable``; ``ignoreCorruptFiles`` covers files that break
+    explicit schema (so inference never trips over a bad file) and tagged with
+    lineage.  The plan grows with the number of layouts, not the number of
+    files.  Returns the frames, every listed file, and the files whose footer
+    could not be read (skipped); ``ignoreCorruptFiles`` covers files that break
     later in the read.
     """
     files = list_trip_files(spark, root, months)
@@ -188,11 +188,19 @@ def scan_trip_files(
             .parquet(*[m.path for m in members])
         )
         frames.append(with_lineage(df, root, loaded_at))
-    if frames:
-        raw = land_frames(frames)
-    else:
-        raw = spark.createDataFrame([], RAW_SCHEMA)
-    return LandingScan(raw=raw, files=files, unreadable=unreadable, schema_groups=len(groups))
+    return frames, files, unreadable
+
+
+def scan_trip_files(
+    spark: SparkSession,
+    root: str,
+    months: Sequence[str] | None = None,
+    loaded_at=None,
+) -> LandingScan:
+    """Read trip files under ``root`` into raw rows, skipping and reporting unreadable files."""
+    frames, files, unreadable = read_trip_files(spark, root, months, loaded_at)
+    raw = land_frames(frames) if frames else spark.createDataFrame([], RAW_SCHEMA)
+    return LandingScan(raw=raw, files=files, unreadable=unreadable, schema_groups=len(frames))
 
 
 def load_report(scan: LandingScan) -> DataFrame:
