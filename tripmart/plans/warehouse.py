@@ -151,7 +151,8 @@ class Warehouse:
         for ts in loads:
             if ts in done:
                 continue
-            batch = raw.where(F.col("loaded_at") == F.lit(ts))
+            # Compare as wall-clock text: a Python datetime literal would be zoned.
+            batch = raw.where(F.col("loaded_at") == F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz"))
             self.merge_fact(fact_rows(stage_typed(type_trips(batch)), dim))
             done.add(ts)
             log_df = self.spark.createDataFrame([(t,) for t in sorted(done)], "loaded_at timestamp_ntz")
