@@ -133,9 +133,10 @@ def with_lineage(df: DataFrame, root: str, loaded_at=None) -> DataFrame:
     """
     spark = df.sparkSession
     _, qroot = _fs_and_root(spark, root)
-    # _metadata.file_path is a URI: reserved characters are %-escaped and '+' is literal.
-    prefix = qroot.toUri().toString().rstrip("/") + "/"
-    encoded = F.col("_metadata.file_path")
+    # _metadata.file_path is a URI whose scheme and authority may be spelled
+    # 'file:/' or 'file:///'; compare %-escaped paths only ('+' stays literal).
+    prefix = qroot.toUri().getRawPath().rstrip("/") + "/"
+    encoded = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
     relative = F.url_decode(
         F.regexp_replace(F.substring(encoded, len(prefix) + 1, 1 << 20), r"\+", "%2B")
     )
