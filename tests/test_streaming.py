@@ -6,6 +6,7 @@ from tests.conftest import sf_dir
 from tripmart.operators.fact import fact_rows
 from tripmart.operators.staging import dim_zones, stage_landed, stage_zones
 from tripmart.sources.inputs import read_landed
+from tripmart.sources.partitioned import PartitionedFact
 from tripmart.sources.store import TableStore
 from tripmart.streaming import jobs
 
@@ -49,10 +50,11 @@ def test_streamed_fact_and_marts_equal_batch(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     _move_in(spark, parts, landing)
     store = TableStore(spark, f"{scratch_dir}/tables")
+    fact = PartitionedFact(spark, f"{scratch_dir}/fact")
     stream = jobs.landed_stream(spark, landing, original.schema, files_per_batch=1)
-    jobs.mart_stream([stream], dim, store, f"{scratch_dir}/ck").awaitTermination()
+    jobs.mart_stream([stream], dim, fact, store, f"{scratch_dir}/ck").awaitTermination()
     batch_fact = fact_rows(stage_landed([original]), dim)
-    streamed = store.read(jobs.FACT)
+    streamed = fact.read()
     assert streamed.exceptAll(batch_fact).count() == 0 and batch_fact.exceptAll(streamed).count() == 0
     from tripmart.operators.marts import daily_revenue
 

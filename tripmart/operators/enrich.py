@@ -39,23 +39,30 @@ def zone_attributes(dim: DataFrame, side: str) -> DataFrame:
     )
 
 
-def join_zone(trips: DataFrame, dim: DataFrame, side: str, broadcast: bool = True) -> DataFrame:
+def join_zone(trips: DataFrame, dim: DataFrame, side: str, broadcast: bool | None = None) -> DataFrame:
     """Left-join one role of the zone dimension on ``<side>_location_id``.
 
     Unmatched trips keep one row with NULL attributes; a NULL id never matches;
-    an id listed twice in the dimension gives one row per match.
+    an id listed twice in the dimension gives one row per match.  ``broadcast``
+    None checks the dimension's size first; True or False decides directly.
     """
     z = zone_attributes(dim, side)
-    if broadcast:
+    if broadcast is None:
         z = broadcast_bounded(z)
+    elif broadcast:
+        z = F.broadcast(z)
     joined = trips.join(z, F.col(f"{side}_location_id") == F.col(f"_{side}_zone_key"), "left")
     return joined.drop(f"_{side}_zone_key")
 
 
 def join_zones(trips: DataFrame, dim: DataFrame) -> DataFrame:
-    """Both roles: pickup then dropoff attributes and airport flags."""
+    """Both roles: pickup then dropoff attributes and airport flags.
+
+    The dimension's size is checked once for both lookups.
+    """
+    small = dim.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
     for side in ZONE_SIDES:
-        trips = join_zone(trips, dim, side)
+        trips = join_zone(trips, dim, side, broadcast=small)
     return trips
 
 

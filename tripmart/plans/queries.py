@@ -203,12 +203,13 @@ def refresh_marts_for_dates(spark: SparkSession, folder: str, cutoff: str = "202
     before = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
     wh.merge_fact(fact_rows(stage_raw_trips(raw.where(before)), dim))
     wh.rebuild_marts()
-    previous = wh.fact()  # the published version stays readable after the next merge
     later = stage_raw_trips(raw.where(~before))
-    wh.merge_loads(raw.where(~before), dim)
+    # The dates of replaced versions are saved before the merge replaces them.
     new_dates = later.select(F.to_date("pickup_at").alias("pickup_date"))
-    old_dates = previous.join(later.select("trip_id"), "trip_id", "left_semi").select("pickup_date")
-    daily, _ = wh.refresh_marts_for_dates(new_dates.unionByName(old_dates))
+    old_dates = wh.fact().join(later.select("trip_id"), "trip_id", "left_semi").select("pickup_date")
+    touched = wh.store.publish(new_dates.unionByName(old_dates).distinct(), "touched_dates")
+    wh.merge_loads(raw.where(~before), dim)
+    daily, _ = wh.refresh_marts_for_dates(touched)
     return daily
 
 

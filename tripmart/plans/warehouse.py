@@ -28,6 +28,7 @@ from tripmart.operators.staging import (
     type_trips,
 )
 from tripmart.sources.landing import land_frames, month_selector
+from tripmart.sources.partitioned import PartitionedFact
 from tripmart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -66,6 +67,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, view_prefix: str = ""):
         self.spark = spark
         self.store = TableStore(spark, root)
+        self.fact_table = PartitionedFact(spark, f"{self.store.root}/{FACT}")
         self.view_prefix = view_prefix
 
     # -- raw -------------------------------------------------------------------
@@ -119,13 +121,10 @@ class Warehouse:
         """Merge fact rows on ``trip_id``; the stored table follows the rows' columns.
 
         The first run creates the table.  Matching rows are replaced, new keys
-        inserted and target-only rows kept, reshaped to the new column set
-        (dropped columns go, new ones are NULL, widened ones are cast).
+        inserted and target-only rows kept; only the file months the rows
+        belong to are rewritten (see :class:`PartitionedFact`).
         """
-        if not self.store.exists(FACT):
-            return self.store.publish(rows, FACT)
-        target = sync_schema(self.store.read(FACT), rows.schema)
-        return self.store.publish(merge_upsert(target, rows, "trip_id"), FACT)
+        return self.fact_table.merge(rows)
 
     def build_fact(self, staged: DataFrame | None = None, dim: DataFrame | None = None) -> DataFrame:
         staged = self.staged_trips() if staged is None else staged
@@ -133,7 +132,7 @@ class Warehouse:
         return self.merge_fact(fact_rows(staged, dim))
 
     def fact(self) -> DataFrame:
-        return self.store.read(FACT)
+        return self.fact_table.read()
 
     def merge_loads(self, raw: DataFrame, dim: DataFrame | None = None) -> DataFrame:
         """Merge raw rows into the fact one load (``loaded_at``) at a time, in load order.

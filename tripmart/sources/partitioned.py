@@ -1,0 +1,108 @@
+"""A fact table partitioned by the month in its file names, merged partition by partition.
+
+Every version of a trip comes from the same landed file (its key is the file
+position), and a file's month is part of its name, so all versions of a trip
+live in one partition.  A merge therefore reads and rewrites only the months
+its new rows come from: the merged months are written to a staging folder
+under the session's checkpoint folder, then swapped in with Spark's dynamic
+partition overwrite, which replaces exactly the partitions present in the
+output and only when the write job commits.  A failed merge leaves the table
+as it was.  Months the merge does not touch are never read or rewritten.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tripmart.functions.columns import file_month
+from tripmart.operators.merge import merge_upsert, sync_schema
+from tripmart.session import fresh_dir
+
+PARTITION = "file_month_key"
+# Partition value of rows whose file name carries no month.
+NO_MONTH = "none"
+
+
+def file_month_key(source_file: str = "source_file") -> Column:
+    return F.coalesce(file_month(source_file), F.lit(NO_MONTH))
+
+
+class PartitionedFact:
+    """The trip fact at ``path``, partitioned by :func:`file_month_key`."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """True once a merge has committed a partition (dynamic overwrites leave no _SUCCESS)."""
+        root = self._Path(self.path)
+        if not self._fs.exists(root):
+            return False
+        return any(
+            st.isDirectory() and st.getPath().getName().startswith(f"{PARTITION}=")
+            for st in self._fs.listStatus(root)
+        )
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.option("basePath", self.path).parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """The fact rows, without the partition column."""
+        return self._stored().drop(PARTITION)
+
+    def schema(self) -> T.StructType:
+        return self.read().schema
+
+    def months(self, rows: DataFrame) -> DataFrame:
+        return rows.select(file_month_key().alias(PARTITION)).distinct()
+
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame] = lambda old, new: merge_upsert(old, new, "trip_id"),
+    ) -> DataFrame:
+        """Merge fact ``rows`` into the table, rewriting only the months they belong to.
+
+        ``combine(old, new)`` merges the stored rows of those months with the
+        new rows (default: replace matching ``trip_id`` values, insert the rest,
+        keep target-only rows).  When the rows' columns differ from the stored
+        ones, every month is rewritten with the stored rows reshaped to the new
+        columns (dropped columns go, new ones are NULL, widened ones are cast).
+        """
+        new = rows.withColumn(PARTITION, file_month_key())
+        if not self.exists():
+            self._commit(new)
+            return self.read()
+        stored = self._stored()
+        same_shape = [(f.name, f.dataType) for f in self.schema().fields] == [(f.name, f.dataType) for f in rows.schema.fields]
+        if same_shape:
+            # The semi-join on the partition column prunes the scan to the touched months.
+            old = stored.join(self.months(rows), PARTITION, "left_semi")
+        else:
+            old = sync_schema(stored, T.StructType(list(rows.schema.fields) + [T.StructField(PARTITION, T.StringType())]))
+        merged = combine(old.drop(PARTITION), new.drop(PARTITION)).withColumn(PARTITION, file_month_key())
+        self._commit(merged)
+        return self.read()
+
+    def _commit(self, df: DataFrame) -> None:
+        # Write the new months away from the table, then swap them in: a table
+        # cannot be overwritten by a plan that reads it.
+        staging = fresh_dir(self.spark, "fact-staging")
+        df.write.parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        (
+            staged.repartition(PARTITION)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION)
+            .parquet(self.path)
+        )
+        self._fs.delete(self._Path(staging), True)

@@ -23,6 +23,7 @@ from tripmart.operators.marts import daily_revenue, hourly_zone_demand
 from tripmart.operators.merge import merge_newest
 from tripmart.operators.staging import rejected_typed, stage_typed, type_landed
 from tripmart.sources.landing import to_raw_variant
+from tripmart.sources.partitioned import PARTITION, PartitionedFact, file_month_key
 from tripmart.sources.store import TableStore
 
 FACT = "fct_taxi_trips"
@@ -101,18 +102,19 @@ def validate_stream(streams: Sequence[DataFrame], staged_path: str, quarantine_p
 # -- fact and marts ----------------------------------------------------------------------
 
 
-def _merge_batch_into_fact(store: TableStore, batch_fact: DataFrame) -> tuple[DataFrame | None, DataFrame]:
-    previous = store.read(FACT) if store.exists(FACT) else None
-    merged = batch_fact if previous is None else merge_newest(previous, batch_fact)
-    return previous, store.publish(merged, FACT)
+def _merge_batch_into_fact(fact: PartitionedFact, batch_fact: DataFrame) -> DataFrame:
+    return fact.merge(batch_fact, combine=merge_newest)
 
 
-def merge_fact_stream(streams: Sequence[DataFrame], dim: DataFrame, store: TableStore, checkpoint: str) -> StreamingQuery:
-    """Upsert each batch's valid trips into the fact; a stored row yields only to a newer landing."""
+def merge_fact_stream(streams: Sequence[DataFrame], dim: DataFrame, fact: PartitionedFact, checkpoint: str) -> StreamingQuery:
+    """Upsert each batch's valid trips into the fact; a stored row yields only to a newer landing.
+
+    Only the file months present in a batch are read and rewritten.
+    """
     typed = _typed_union(streams)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch_into_fact(store, fact_rows(stage_typed(batch), dim))
+        _merge_batch_into_fact(fact, fact_rows(stage_typed(batch), dim))
 
     return (
         typed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -122,6 +124,7 @@ def merge_fact_stream(streams: Sequence[DataFrame], dim: DataFrame, store: Table
 def mart_stream(
     streams: Sequence[DataFrame],
     dim: DataFrame,
+    fact: PartitionedFact,
     store: TableStore,
     checkpoint: str,
     marts: Sequence[str] = (DAILY, HOURLY),
@@ -139,20 +142,21 @@ def mart_stream(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch_fact = fact_rows(stage_typed(batch), dim).persist()
-        previous = store.read(FACT) if store.exists(FACT) else None
         keys = batch_fact.select("pickup_date", "pickup_hour")
-        if previous is not None:
-            replaced = previous.join(batch_fact.select("trip_id"), "trip_id", "left_semi")
+        if fact.exists():
+            stored = fact.read().withColumn(PARTITION, file_month_key())
+            nearby = stored.join(fact.months(batch_fact), PARTITION, "left_semi")
+            replaced = nearby.join(batch_fact.select("trip_id"), "trip_id", "left_semi")
             keys = keys.unionByName(replaced.select("pickup_date", "pickup_hour"))
         pending_name = f"{PENDING}_{batch_id}"
         if store.exists(pending_name):
             keys = keys.unionByName(store.read(pending_name))
         keys = store.publish(keys.distinct(), pending_name)
-        _, fact = _merge_batch_into_fact(store, batch_fact)
+        merged = _merge_batch_into_fact(fact, batch_fact)
         for name in marts:
             build, key = builders[name]
             touched = keys.select(key).distinct()
-            fresh = build(fact.join(touched, key, "left_semi"))
+            fresh = build(merged.join(touched, key, "left_semi"))
             if store.exists(name):
                 fresh = store.read(name).join(touched, key, "left_anti").unionByName(fresh)
             store.publish(fresh, name)

@@ -15,6 +15,7 @@ from tripmart.operators.staging import dim_zones, stage_zones
 from tripmart.schemas import RAW_SCHEMA
 from tripmart.session import fresh_dir
 from tripmart.sources.inputs import TRIP_TABLES, read_landed, table_path
+from tripmart.sources.partitioned import PartitionedFact
 from tripmart.sources.store import TableStore
 from tripmart.streaming import jobs
 
@@ -47,15 +48,16 @@ def stream_trip_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_merge_trip_fact(spark: SparkSession, folder: str) -> DataFrame:
     run = fresh_dir(spark, "stream-fact")
-    store = TableStore(spark, f"{run}/tables")
-    jobs.merge_fact_stream(landed_streams(spark, folder), _dim(spark, folder), store, f"{run}/checkpoint").awaitTermination()
-    return store.read(jobs.FACT)
+    fact = PartitionedFact(spark, f"{run}/fact")
+    jobs.merge_fact_stream(landed_streams(spark, folder), _dim(spark, folder), fact, f"{run}/checkpoint").awaitTermination()
+    return fact.read()
 
 
 def stream_hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
     run = fresh_dir(spark, "stream-hourly")
     store = TableStore(spark, f"{run}/tables")
-    q = jobs.mart_stream(landed_streams(spark, folder), _dim(spark, folder), store, f"{run}/checkpoint", (jobs.HOURLY,))
+    fact = PartitionedFact(spark, f"{run}/fact")
+    q = jobs.mart_stream(landed_streams(spark, folder), _dim(spark, folder), fact, store, f"{run}/checkpoint", (jobs.HOURLY,))
     q.awaitTermination()
     return store.read(jobs.HOURLY)
 
@@ -63,7 +65,8 @@ def stream_hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     run = fresh_dir(spark, "stream-daily")
     store = TableStore(spark, f"{run}/tables")
-    q = jobs.mart_stream(landed_streams(spark, folder), _dim(spark, folder), store, f"{run}/checkpoint", (jobs.DAILY,))
+    fact = PartitionedFact(spark, f"{run}/fact")
+    q = jobs.mart_stream(landed_streams(spark, folder), _dim(spark, folder), fact, store, f"{run}/checkpoint", (jobs.DAILY,))
     q.awaitTermination()
     return store.read(jobs.DAILY)
 
