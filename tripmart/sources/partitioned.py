@@ -98,8 +98,12 @@ class PartitionedFact:
         staging = fresh_dir(self.spark, "fact-staging")
         df.write.parquet(staging)
         staged = self.spark.read.parquet(staging)
+        # Range boundaries come from a sample, so a heavy month or a huge file is
+        # split across many writers, and each output file holds a sorted run of
+        # file positions.
+        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            staged.repartition(PARTITION)
+            staged.repartitionByRange(writers, PARTITION, "source_file", "source_row_number")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
