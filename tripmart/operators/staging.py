@@ -39,29 +39,28 @@ DISTANCE_RANGE = (0, 100)
 TOTAL_RANGE = (0, 1000)
 
 
-def _extract_type(staged_type: str) -> str:
-    # Integers are read as decimal(38,0) so fractional values round half away from zero.
-    return "decimal(38,0)" if staged_type == "bigint" else staged_type
+def _variant_field(name: str, staged_type: str) -> Column:
+    path = "$['" + name.replace("'", "\\'") + "']"
+    if staged_type == "bigint":
+        # Read integers as decimal(38,0) so fractional values round half away from zero.
+        return F.variant_get("src", path, "decimal(38,0)").cast("bigint")
+    return F.variant_get("src", path, staged_type)
 
 
 def type_trips(raw: DataFrame, extra_fields: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
     """Extract and type the nineteen trip fields from the raw ``src`` variant.
 
-    All fields leave the variant in one extraction into a struct whose field
-    names are the exact, case-sensitive source names; a key the row lacks gives
-    NULL.  The struct is expanded with ``inline`` so later filters use its
-    fields instead of repeating the extraction once per condition.
+    Each field is read by its exact, case-sensitive source name; a key the row
+    lacks gives NULL.  Over a stored raw table Spark pushes these extractions
+    into the Parquet scan, reading the variant's shredded typed columns (and
+    pushing validation filters down to them) instead of decoding every value.
     ``extra_fields`` adds more (source name, staged name, type) fields after
     the nineteen.  Lineage passes through; nothing is filtered.
     """
     fields = tuple(TRIP_FIELDS) + tuple(extra_fields)
-    ddl = ",".join(f"`{src}`:{_extract_type(typ)}" for src, _, typ in fields)
-    lineage = F.struct(*[F.col(c) for c in LINEAGE])
-    row = F.struct(F.variant_get("src", "$", f"struct<{ddl}>").alias("_src"), lineage.alias("_lineage"))
-    expanded = raw.select(F.inline(F.array(row)))
-    return expanded.select(
-        *[F.col("_src").getField(src).cast(typ).alias(name) for src, name, typ in fields],
-        *[F.col("_lineage").getField(c).alias(c) for c in LINEAGE],
+    return raw.select(
+        *[_variant_field(src, typ).alias(name) for src, name, typ in fields],
+        *[F.col(c) for c in LINEAGE],
     )
 
 

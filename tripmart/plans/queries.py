@@ -86,9 +86,16 @@ def scan_trip_months(spark: SparkSession, folder: str, months: Sequence[str] | N
     return land_frames(frames)
 
 
+def _landed_warehouse(spark: SparkSession, folder: str, label: str) -> tuple[Warehouse, DataFrame]:
+    """A fresh warehouse whose raw table holds every landed row, and that raw table."""
+    wh = _warehouse(spark, label)
+    return wh, wh.land_raw(raw_rows(spark, folder))
+
+
 def type_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """The nineteen typed fields of every raw row, extracted from ``src`` by exact name."""
-    return type_raw_trips(raw_rows(spark, folder))
+    """The nineteen typed fields of every raw row, extracted from the raw table's ``src``."""
+    _, raw = _landed_warehouse(spark, folder, "typed")
+    return type_raw_trips(raw)
 
 
 def trip_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,10 +105,9 @@ def trip_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged trips as a view over the raw rows: typed from ``src``, keyed and validated."""
-    view = stage_raw_trips(raw_rows(spark, folder))
-    view.createOrReplaceTempView("stg_yellow_taxi_trips")
-    return view
+    """Staged trips as a view over the raw table: typed from ``src``, keyed and validated."""
+    wh, _ = _landed_warehouse(spark, folder, "staged")
+    return wh.stage(write_quarantine=False)
 
 
 def rejected_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,15 +173,15 @@ def build_hourly_demand_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_trip_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landings one ``loaded_at`` at a time, in order, into a fresh fact."""
-    wh = _warehouse(spark, "loads")
+    wh, raw = _landed_warehouse(spark, folder, "loads")
     wh.load_zones(read_landed(spark, folder).zones)
-    return wh.merge_loads(raw_rows(spark, folder))
+    return wh.merge_loads(raw)
 
 
 def backfill_trip_months(spark: SparkSession, folder: str, months: Sequence[str] | None = None) -> DataFrame:
-    wh = _warehouse(spark, "backfill")
+    wh, raw = _landed_warehouse(spark, folder, "backfill")
     wh.load_zones(read_landed(spark, folder).zones)
-    return wh.backfill(raw_rows(spark, folder), months)
+    return wh.backfill(raw, months)
 
 
 def sync_fact_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,9 +203,8 @@ def sync_fact_schema(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_marts_for_dates(spark: SparkSession, folder: str, cutoff: str = "2024-04-15 00:00:00") -> DataFrame:
     """Build everything from loads before ``cutoff``, merge the later loads, then
     recompute the marts only for the pickup dates those loads touched."""
-    wh = _warehouse(spark, "partial")
+    wh, raw = _landed_warehouse(spark, folder, "partial")
     dim = wh.load_zones(read_landed(spark, folder).zones)
-    raw = raw_rows(spark, folder)
     before = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
     wh.merge_fact(fact_rows(stage_raw_trips(raw.where(before)), dim))
     wh.rebuild_marts()
