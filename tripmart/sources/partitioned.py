@@ -79,7 +79,9 @@ class PartitionedFact:
         """
         new = rows.withColumn(PARTITION, file_month_key())
         if not self.exists():
-            self._commit(new)
+            # Nothing is read from the table, so the rows go straight in; each
+            # task writes its share of every month, with no shuffle.
+            self._write(new.sortWithinPartitions(PARTITION))
             return self.read()
         stored = self._stored()
         same_shape = [(f.name, f.dataType) for f in self.schema().fields] == [(f.name, f.dataType) for f in rows.schema.fields]
@@ -102,11 +104,14 @@ class PartitionedFact:
         # split across many writers, and each output file holds a sorted run of
         # file positions.
         writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._write(staged.repartitionByRange(writers, PARTITION, "source_file", "source_row_number"))
+        self._fs.delete(self._Path(staging), True)
+
+    def _write(self, df: DataFrame) -> None:
+        """Replace exactly the months present in ``df``, when the write job commits."""
         (
-            staged.repartitionByRange(writers, PARTITION, "source_file", "source_row_number")
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
             .parquet(self.path)
         )
-        self._fs.delete(self._Path(staging), True)
