@@ -60,6 +60,12 @@ class RefreshResult:
     summary: DataFrame  # empty when a check failed
     top_boroughs: DataFrame | None
 
+    def raise_for_failures(self) -> "RefreshResult":
+        """Fail the run when any quality check failed."""
+        if not self.passed:
+            raise QualityFailure(self.failing_checks)
+        return self
+
 
 class Warehouse:
     """Tables of one warehouse under ``root`` (a folder every executor can reach)."""

@@ -37,9 +37,10 @@ def landed_stream(spark: SparkSession, path: str, schema: T.StructType, files_pe
     """A file stream of landed trip rows of one layout.
 
     ``path`` may be a folder or a glob; a single file is addressed through a
-    one-name glob so that only it is read.
+    one-name glob so that only it is read.  Files that cannot be read are
+    skipped rather than failing the stream.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("ignoreCorruptFiles", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if path.endswith(".parquet") and not any(ch in path for ch in "*?{["):
