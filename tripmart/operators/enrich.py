@@ -55,6 +55,16 @@ def join_zone(trips: DataFrame, dim: DataFrame, side: str, broadcast: bool | Non
     return joined.drop(f"_{side}_zone_key")
 
 
+def join_pickup_zone(trips: DataFrame, dim: DataFrame) -> DataFrame:
+    """Pickup borough, zone, service zone and airport flag of each trip."""
+    return join_zone(trips, dim, "pickup")
+
+
+def join_dropoff_zone(trips: DataFrame, dim: DataFrame) -> DataFrame:
+    """The same dimension in its second role: dropoff attributes of each trip."""
+    return join_zone(trips, dim, "dropoff")
+
+
 def join_zones(trips: DataFrame, dim: DataFrame) -> DataFrame:
     """Both roles: pickup then dropoff attributes and airport flags.
 

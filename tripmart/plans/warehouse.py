@@ -255,3 +255,28 @@ class Warehouse:
         for row in top.collect():
             log.info("top pickup borough %s: %d trips, %.2f revenue", row[0], row[1], row[2] or 0.0)
         return RefreshResult(True, [], checks, summary, top)
+
+
+def run_pipeline(
+    spark: SparkSession,
+    landing_root: str,
+    zone_seed: str,
+    out: str,
+    months: Sequence[str] | None = None,
+    loaded_at=None,
+) -> RefreshResult:
+    """Trip files and the zone seed to tested marts and a summary, in one call.
+
+    Reads every trip file under ``landing_root`` (or only ``months``), one
+    frame per file layout with lineage, skips unreadable files, loads the zone
+    CSV seed, and runs :meth:`Warehouse.refresh` into the warehouse at ``out``.
+    """
+    from tripmart.sources.landing import read_trip_files
+    from tripmart.sources.zones import load_zone_seed
+
+    frames, files, unreadable = read_trip_files(spark, landing_root, months, loaded_at)
+    for f in unreadable:
+        log.warning("skipped unreadable trip file %s", f.relative)
+    if not frames:
+        raise FileNotFoundError(f"no readable trip files under {landing_root}")
+    return Warehouse(spark, out).refresh(frames, load_zone_seed(spark, zone_seed))

@@ -223,3 +223,14 @@ def load_report(scan: LandingScan) -> DataFrame:
         (F.col("readable") & F.col("n").isNotNull()).alias("loaded"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("rows_loaded"),
     )
+
+
+def load_tolerant(spark: SparkSession, root: str, months: Sequence[str] | None = None, loaded_at=None) -> tuple[DataFrame, DataFrame]:
+    """Raw rows of every readable trip file under ``root`` and a per-file load report.
+
+    The report has one row per file: ``source_file``, ``loaded`` and
+    ``rows_loaded``; an unreadable file is listed with ``loaded`` false and
+    never stops the others.
+    """
+    scan = scan_trip_files(spark, root, months, loaded_at)
+    return scan.raw, load_report(scan)
