@@ -61,3 +61,31 @@ def test_streamed_fact_and_marts_equal_batch(spark, scratch_dir):
     keys = ["pickup_date", "pickup_borough", "pickup_zone", "trip_count"]
     assert store.read(jobs.DAILY).select(*keys).exceptAll(daily_revenue(batch_fact).select(*keys)).count() == 0
     assert daily_revenue(batch_fact).select(*keys).exceptAll(store.read(jobs.DAILY).select(*keys)).count() == 0
+
+
+def test_real_trip_files_stream_in_with_lineage(spark, scratch_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.sql import types as T
+
+    from tripmart.operators.staging import type_trips
+
+    # Made-up trip files arriving in two rounds, with a restart in between.
+    root = f"{scratch_dir}/landing"
+    os.makedirs(f"{root}/yellow/2024-01")
+    os.makedirs(f"{root}/yellow/2024-02")
+    pq.write_table(pa.table({"VendorID": pa.array([1, 2, 2], pa.int32())}), f"{root}/yellow/2024-01/yellow_tripdata_2024-01.parquet")
+    schema = T.StructType([T.StructField("VendorID", T.IntegerType())])
+    out, ck = f"{scratch_dir}/raw", f"{scratch_dir}/ck"
+    jobs.ingest_raw([jobs.trip_file_stream(spark, root, schema, loaded_at="2024-02-01 02:15:00")], out, ck).awaitTermination()
+    pq.write_table(pa.table({"VendorID": pa.array([6, 1], pa.int32())}), f"{root}/yellow/2024-02/yellow_tripdata_2024-02.parquet")
+    jobs.ingest_raw([jobs.trip_file_stream(spark, root, schema, loaded_at="2024-03-01 02:15:00")], out, ck).awaitTermination()
+    typed = type_trips(spark.read.parquet(out))
+    got = sorted((r.source_file, r.source_row_number, r.vendor_id, str(r.loaded_at)) for r in typed.collect())
+    assert got == [
+        ("yellow/2024-01/yellow_tripdata_2024-01.parquet", 1, 1, "2024-02-01 02:15:00"),
+        ("yellow/2024-01/yellow_tripdata_2024-01.parquet", 2, 2, "2024-02-01 02:15:00"),
+        ("yellow/2024-01/yellow_tripdata_2024-01.parquet", 3, 2, "2024-02-01 02:15:00"),
+        ("yellow/2024-02/yellow_tripdata_2024-02.parquet", 1, 6, "2024-03-01 02:15:00"),
+        ("yellow/2024-02/yellow_tripdata_2024-02.parquet", 2, 1, "2024-03-01 02:15:00"),
+    ]

@@ -1,6 +1,6 @@
 """Run a warehouse refresh from the command line.
 
-    spark-submit -m tripmart --landing <trip files folder> --zones <zone CSV> --out <warehouse folder>
+    spark-submit --py-files tripmart.zip tripmart/__main__.py --landing <trip files> --zones <zone CSV> --out <warehouse>
     python -m tripmart --landing ... --zones ... --out ... [--months 2024-01 2024-02]
 
 Exits with status 1 when a quality check fails; the summary and the top

@@ -49,6 +49,34 @@ def landed_stream(spark: SparkSession, path: str, schema: T.StructType, files_pe
     return reader.parquet(path)
 
 
+def trip_file_stream(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    loaded_at=None,
+    files_per_batch: int | None = None,
+    name_glob: str = "*.parquet",
+) -> DataFrame:
+    """Newly arriving trip files of one layout under ``root``, as landed rows with lineage.
+
+    Each row carries its root-relative file path and 1-based position (from the
+    file source's ``_metadata``) and ``loaded_at``, by default the time of the
+    micro-batch that picked the file up.  Give each layout its own stream (by
+    folder or ``name_glob``) so every file is read with its own schema.
+    """
+    from tripmart.sources.landing import with_lineage
+
+    reader = (
+        spark.readStream.schema(schema)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", name_glob)
+        .option("ignoreCorruptFiles", "true")
+    )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return with_lineage(reader.parquet(root), root, loaded_at)
+
+
 def _typed_union(streams: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [type_landed(s) for s in streams])
 
