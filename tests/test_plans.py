@@ -20,3 +20,19 @@ def test_fact_plan(spark):
 def test_marts_aggregate_partially(spark):
     plan = _plan(queries.hourly_mart(spark, sf_dir("sf0.001")))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_merge_reads_only_touched_months(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tripmart.sources.partitioned import PartitionedFact
+
+    fact = queries.fact(spark, sf_dir("sf0.001"))
+    table = PartitionedFact(spark, f"{scratch_dir}/fact")
+    table.merge(fact)
+    february = fact.where(F.col("source_file").contains("yellow_tripdata_2024-02"))
+    assert table.months(february) == ["2024-02"]
+    plan = _plan(table.read_months(table.months(february)))
+    assert "PartitionFilters: [isnotnull(file_month_key" in plan and "(file_month_key" in plan and "= 2024-02)" in plan
+    merged = table.merge(february)
+    assert merged.count() == fact.count()

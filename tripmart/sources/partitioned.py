@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,8 +62,13 @@ class PartitionedFact:
     def schema(self) -> T.StructType:
         return self.read().schema
 
-    def months(self, rows: DataFrame) -> DataFrame:
-        return rows.select(file_month_key().alias(PARTITION)).distinct()
+    def months(self, rows: DataFrame) -> list[str]:
+        """The partition keys ``rows`` belong to: a handful of month names per load."""
+        return sorted(r[0] for r in rows.select(file_month_key().alias(PARTITION)).distinct().collect())
+
+    def read_months(self, months: list[str]) -> DataFrame:
+        """Stored rows of the given months only; the filter prunes the scan to their folders."""
+        return self._stored().where(F.col(PARTITION).isin(months)).drop(PARTITION)
 
     def merge(
         self,
@@ -77,21 +83,26 @@ class PartitionedFact:
         ones, every month is rewritten with the stored rows reshaped to the new
         columns (dropped columns go, new ones are NULL, widened ones are cast).
         """
-        new = rows.withColumn(PARTITION, file_month_key())
         if not self.exists():
             # Nothing is read from the table, so the rows go straight in; each
             # task writes its share of every month, with no shuffle.
-            self._write(new.sortWithinPartitions(PARTITION))
+            self._write(rows.withColumn(PARTITION, file_month_key()).sortWithinPartitions(PARTITION))
             return self.read()
-        stored = self._stored()
-        same_shape = [(f.name, f.dataType) for f in self.schema().fields] == [(f.name, f.dataType) for f in rows.schema.fields]
-        if same_shape:
-            # The semi-join on the partition column prunes the scan to the touched months.
-            old = stored.join(self.months(rows), PARTITION, "left_semi")
-        else:
-            old = sync_schema(stored, T.StructType(list(rows.schema.fields) + [T.StructField(PARTITION, T.StringType())]))
-        merged = combine(old.drop(PARTITION), new.drop(PARTITION)).withColumn(PARTITION, file_month_key())
-        self._commit(merged)
+        # Kept while the touched months are listed and the merge runs, so the
+        # rows are computed once; a lost executor recomputes its part.
+        new = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            same_shape = [(f.name, f.dataType) for f in self.schema().fields] == [
+                (f.name, f.dataType) for f in rows.schema.fields
+            ]
+            if same_shape:
+                old = self.read_months(self.months(new))
+            else:
+                old = sync_schema(self.read(), rows.schema)
+            merged = combine(old, new).withColumn(PARTITION, file_month_key())
+            self._commit(merged)
+        finally:
+            new.unpersist()
         return self.read()
 
     def _commit(self, df: DataFrame) -> None:

@@ -23,7 +23,7 @@ from tripmart.operators.marts import daily_revenue, hourly_zone_demand
 from tripmart.operators.merge import merge_newest
 from tripmart.operators.staging import rejected_typed, stage_typed, type_landed
 from tripmart.sources.landing import to_raw_variant
-from tripmart.sources.partitioned import PARTITION, PartitionedFact, file_month_key
+from tripmart.sources.partitioned import PartitionedFact
 from tripmart.sources.store import TableStore
 
 FACT = "fct_taxi_trips"
@@ -173,8 +173,7 @@ def mart_stream(
         batch_fact = fact_rows(stage_typed(batch), dim).persist()
         keys = batch_fact.select("pickup_date", "pickup_hour")
         if fact.exists():
-            stored = fact.read().withColumn(PARTITION, file_month_key())
-            nearby = stored.join(fact.months(batch_fact), PARTITION, "left_semi")
+            nearby = fact.read_months(fact.months(batch_fact))
             replaced = nearby.join(batch_fact.select("trip_id"), "trip_id", "left_semi")
             keys = keys.unionByName(replaced.select("pickup_date", "pickup_hour"))
         pending_name = f"{PENDING}_{batch_id}"
