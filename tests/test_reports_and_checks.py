@@ -94,3 +94,15 @@ def test_quantiles_are_values_of_the_group(spark):
     fact = fact_rows(stage_landed([landed(spark, rows)]), dim_zones(stage_zones(zones(spark))))
     r = analytics.trip_duration_quantiles(fact).first()
     assert r.n == 40 and r.duration_p50 in range(1, 41) and 18 <= r.duration_p50 <= 22
+
+
+def test_hourly_speed_profile(spark):
+    rows = [
+        trip(row=1, dropoff="2024-01-15 10:30:00", distance=10.0),
+        trip(row=2, dropoff="2024-01-15 11:00:00", distance=10.0),
+        trip(row=3, dropoff="2024-01-15 10:00:30", distance=1.0),
+    ]
+    fact = fact_rows(stage_landed([landed(spark, rows)]), dim_zones(stage_zones(zones(spark))))
+    r = analytics.hourly_speed_profile(fact).first()
+    assert (r.pickup_hour_of_day, r.timed_trips, r.avg_mph, r.avg_trip_duration_minutes) == (10, 2, 15.0, 45.0)
+    assert r.median_mph in (10.0, 20.0)

@@ -489,3 +489,38 @@ def file_summary(typed: DataFrame) -> DataFrame:
         "source_file", "loaded_at", "rows", "valid_rows", "min_pickup", "max_pickup",
         file_month("source_file").alias("file_month"), "off_month_rows",
     )
+
+
+def hourly_speed_profile(fact: DataFrame) -> DataFrame:
+    """Traffic speed by pickup hour of day: trips with a duration, mean and median mph.
+
+    Speed is distance over duration in hours for trips lasting at least one
+    minute; it shows how fast traffic moves through the day and is the
+    baseline for judging implausible speeds.
+    """
+    timed = fact.where(F.col("trip_duration_minutes") > 0)
+    mph = F.col("trip_distance") / (F.col("trip_duration_minutes") / 60.0)
+    return timed.groupBy("pickup_hour_of_day").agg(
+        F.count(F.lit(1)).alias("timed_trips"),
+        F.avg(mph).alias("avg_mph"),
+        F.percentile_approx(mph, 0.5, QUANTILE_ACCURACY).alias("median_mph"),
+        F.avg("trip_duration_minutes").alias("avg_trip_duration_minutes"),
+    )
+
+
+def cash_card_tip_gap(fact: DataFrame) -> DataFrame:
+    """Card against cash trips per pickup month and borough.
+
+    Cash tips are not recorded, so the gap between card and cash tip rates
+    sizes the unreported tips; fares show whether the two groups ride alike.
+    """
+    card, cash = F.col("payment_type") == 1, F.col("payment_type") == 2
+    paid = fact.where(card | cash)
+    return paid.groupBy(year_month("pickup_date").alias("pickup_month"), "pickup_borough").agg(
+        F.count_if(card).alias("card_trips"),
+        F.count_if(cash).alias("cash_trips"),
+        F.avg(F.when(card, F.col("fare_amount"))).alias("card_avg_fare"),
+        F.avg(F.when(cash, F.col("fare_amount"))).alias("cash_avg_fare"),
+        F.avg(F.when(card, F.col("tip_pct_of_fare"))).alias("card_avg_tip_pct_of_fare"),
+        F.avg(F.when(cash, F.col("tip_pct_of_fare"))).alias("cash_avg_tip_pct_of_fare"),
+    )

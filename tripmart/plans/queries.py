@@ -454,3 +454,11 @@ def tip_pct_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_zone_pairs_daily(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_zone_pairs_daily(fact(spark, folder))
 
+
+
+def hourly_speed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.hourly_speed_profile(fact(spark, folder))
+
+
+def cash_card_tip_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cash_card_tip_gap(fact(spark, folder))

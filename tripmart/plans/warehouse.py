@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tripmart.operators import quality, reports
 from tripmart.operators.fact import fact_rows
 from tripmart.operators.marts import daily_revenue, hourly_zone_demand
-from tripmart.operators.merge import add_missing_columns, merge_upsert, sync_schema
+from tripmart.operators.merge import add_missing_columns, sync_schema
 from tripmart.operators.staging import (
     dim_zones,
     rejected_typed,

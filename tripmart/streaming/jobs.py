@@ -26,7 +26,6 @@ from tripmart.sources.landing import to_raw_variant
 from tripmart.sources.partitioned import PartitionedFact
 from tripmart.sources.store import TableStore
 
-FACT = "fct_taxi_trips"
 DAILY = "mart_daily_revenue"
 HOURLY = "agg_hourly_zone_demand"
 FILE_STATS = "file_load_stats"
