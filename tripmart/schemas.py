@@ -1,4 +1,4 @@
-"""Column contracts of every layer of the warehouse.
+"""Column layouts of every layer of the warehouse.
 
 The source field names are those of the landed yellow-taxi trip files and are
 case-sensitive.  Staged names are the warehouse's own.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -23,6 +24,8 @@ from tripmart.schemas import LINEAGE, RAW_SCHEMA
 
 # File names a landing folder may hold trip rows in.
 TRIP_FILE_GLOB = "*.parquet"
+# Footer probes run as concurrent small jobs from this many driver threads.
+SCHEMA_PROBE_THREADS = 16
 
 
 def _ts_literal(loaded_at: dt.datetime | str | Column | None) -> Column:
@@ -164,7 +167,8 @@ def read_trip_files(
 ) -> tuple[list[DataFrame], list[TripFile], list[TripFile]]:
     """Trip files under ``root`` as landed rows with lineage, one frame per file layout.
 
-    Files are grouped by their Parquet schema; each group is read once with its
+    Files are grouped by their Parquet schema, probed concurrently (one small
+    footer-reading job per file); each group is read once with its
     explicit schema (so inference never trips over a bad file) and tagged with
     lineage.  The plan grows with the number of layouts, not the number of
     files.  Returns the frames, every listed file, and the files whose footer
@@ -174,8 +178,9 @@ def read_trip_files(
     files = list_trip_files(spark, root, months)
     groups: dict[str, tuple[T.StructType, list[TripFile]]] = {}
     unreadable: list[TripFile] = []
-    for f in files:
-        schema = _file_schema(spark, f.path)
+    with ThreadPoolExecutor(max_workers=SCHEMA_PROBE_THREADS) as pool:
+        schemas = list(pool.map(lambda f: _file_schema(spark, f.path), files))
+    for f, schema in zip(files, schemas):
         if schema is None:
             unreadable.append(f)
             continue
