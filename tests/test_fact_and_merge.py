@@ -1,3 +1,5 @@
+import os
+
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
@@ -103,3 +105,23 @@ def test_marts_sum_to_fact_and_ignore_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_interrupted_swap_is_finished_on_next_read(spark, scratch_dir):
+    from tripmart.sources.partitioned import PARTITION, PartitionedFact, file_month_key
+
+    inputs = read_landed(spark, sf_dir("sf0.001"))
+    full = fact_rows(stage_landed(inputs.trips), dim_zones(stage_zones(inputs.zones)))
+    table = PartitionedFact(spark, f"{scratch_dir}/fact")
+    table.merge(full)
+    # Stage a merge of January and record it as pending, as a driver that died
+    # inside the swap would leave it; the swap itself never ran.
+    january = full.where(F.col("source_file").contains("yellow_tripdata_2024-01")).withColumn("tip_amount", F.lit(99.0))
+    staging = f"{scratch_dir}/staged-merge"
+    merge_upsert(table.read_months(["2024-01"]), january).withColumn(PARTITION, file_month_key()).write.parquet(staging)
+    with open(f"{scratch_dir}/fact/_pending_merge-test", "w") as f:
+        f.write(staging)
+    after = table.read()
+    assert after.count() == full.count()
+    assert after.where(F.col("source_file").contains("yellow_tripdata_2024-01")).agg(F.min("tip_amount")).first()[0] == 99.0
+    assert os.path.exists(f"{scratch_dir}/fact/_done_merge-test")

@@ -8,10 +8,17 @@ under the session's checkpoint folder, then swapped in with Spark's dynamic
 partition overwrite, which replaces exactly the partitions present in the
 output and only when the write job commits.  A failed merge leaves the table
 as it was.  Months the merge does not touch are never read or rewritten.
+
+Before the swap, a ``_pending_merge-<id>`` file in the table folder names the
+complete staging copy; it is renamed ``_done_merge-<id>`` once the swap has
+committed.  If the driver dies inside the swap (after a month folder was
+replaced but before the next), the next merge or read finds the pending file
+and repeats the swap from the staging copy, so no month is lost.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -42,6 +49,29 @@ class PartitionedFact:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    # -- interrupted swaps ---------------------------------------------------
+    def _pending(self) -> list[tuple[object, str]]:
+        root = self._Path(self.path)
+        if not self._fs.exists(root):
+            return []
+        found = []
+        for st in self._fs.listStatus(root):
+            if st.getPath().getName().startswith("_pending_merge-"):
+                stream = self._fs.open(st.getPath())
+                try:
+                    jvm = self.spark.sparkContext._jvm
+                    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                    found.append((st.getPath(), reader.readLine().strip()))
+                finally:
+                    stream.close()
+        return found
+
+    def recover(self) -> None:
+        """Finish any swap a crashed merge left half done, from its staging copy."""
+        for marker, staging in self._pending():
+            self._swap_in(staging)
+            self._fs.rename(marker, self._Path(f"{self.path}/{marker.getName().replace('_pending_', '_done_')}"))
+
     def exists(self) -> bool:
         """True once a merge has committed a partition (dynamic overwrites leave no _SUCCESS)."""
         root = self._Path(self.path)
@@ -57,6 +87,7 @@ class PartitionedFact:
 
     def read(self) -> DataFrame:
         """The fact rows, without the partition column."""
+        self.recover()
         return self._stored().drop(PARTITION)
 
     def schema(self) -> T.StructType:
@@ -83,6 +114,7 @@ class PartitionedFact:
         ones, every month is rewritten with the stored rows reshaped to the new
         columns (dropped columns go, new ones are NULL, widened ones are cast).
         """
+        self.recover()
         if not self.exists():
             # Nothing is read from the table, so the rows go straight in; each
             # task writes its share of every month, with no shuffle.
@@ -110,13 +142,26 @@ class PartitionedFact:
         # cannot be overwritten by a plan that reads it.
         staging = fresh_dir(self.spark, "fact-staging")
         df.write.parquet(staging)
+        merge_id = uuid.uuid4().hex
+        pending = self._Path(f"{self.path}/_pending_merge-{merge_id}")
+        tmp = self._Path(f"{self.path}/.pending-{merge_id}")
+        out = self._fs.create(tmp, True)
+        try:
+            out.write(bytearray(staging.encode("utf-8")))
+        finally:
+            out.close()
+        self._fs.rename(tmp, pending)
+        self._swap_in(staging)
+        self._fs.rename(pending, self._Path(f"{self.path}/_done_merge-{merge_id}"))
+        self._fs.delete(self._Path(staging), True)
+
+    def _swap_in(self, staging: str) -> None:
         staged = self.spark.read.parquet(staging)
         # Range boundaries come from a sample, so a heavy month or a huge file is
         # split across many writers, and each output file holds a sorted run of
         # file positions.
         writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         self._write(staged.repartitionByRange(writers, PARTITION, "source_file", "source_row_number"))
-        self._fs.delete(self._Path(staging), True)
 
     def _write(self, df: DataFrame) -> None:
         """Replace exactly the months present in ``df``, when the write job commits."""
