@@ -89,3 +89,23 @@ def test_real_trip_files_stream_in_with_lineage(spark, scratch_dir):
         ("yellow/2024-02/yellow_tripdata_2024-02.parquet", 1, 6, "2024-03-01 02:15:00"),
         ("yellow/2024-02/yellow_tripdata_2024-02.parquet", 2, 1, "2024-03-01 02:15:00"),
     ]
+
+
+def test_landing_report_names_unreadable_files(spark, scratch_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.sql import types as T
+
+    root = f"{scratch_dir}/landing"
+    os.makedirs(f"{root}/yellow")
+    pq.write_table(pa.table({"VendorID": pa.array([1, 2], pa.int32())}), f"{root}/yellow/yellow_tripdata_2024-01.parquet")
+    with open(f"{root}/yellow/yellow_tripdata_2024-02.parquet", "wb") as f:
+        f.write(b"made-up corrupt upload")
+    schema = T.StructType([T.StructField("VendorID", T.IntegerType())])
+    out = f"{scratch_dir}/raw"
+    jobs.ingest_raw([jobs.trip_file_stream(spark, root, schema)], out, f"{scratch_dir}/ck").awaitTermination()
+    report = {r.source_file: (r.loaded, r.readable, r.rows_loaded) for r in jobs.landing_report(spark, root, spark.read.parquet(out)).collect()}
+    assert report == {
+        "yellow/yellow_tripdata_2024-01.parquet": (True, True, 2),
+        "yellow/yellow_tripdata_2024-02.parquet": (False, False, 0),
+    }

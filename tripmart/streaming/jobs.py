@@ -270,3 +270,23 @@ def watermarked_hourly_demand(
         .trigger(availableNow=True)
         .start(out_path)
     )
+
+
+def landing_report(spark: SparkSession, root: str, raw: DataFrame) -> DataFrame:
+    """Per file under a landing root: whether its rows reached ``raw`` and how many.
+
+    Streams skip unreadable files; this report names them.  Row counts come
+    from one aggregation of the raw table by ``source_file``; only files with
+    no landed rows have their footer probed, to tell an unreadable file from an
+    empty or not yet processed one.
+    """
+    from tripmart.sources.landing import _file_schema, list_trip_files
+
+    files = list_trip_files(spark, root)
+    counts = {r[0]: r[1] for r in raw.groupBy("source_file").count().collect()}
+    rows = []
+    for f in files:
+        n = counts.get(f.relative, 0)
+        readable = n > 0 or _file_schema(spark, f.path) is not None
+        rows.append((f.relative, n > 0, readable, n))
+    return spark.createDataFrame(rows, "source_file string, loaded boolean, readable boolean, rows_loaded bigint")
