@@ -125,3 +125,17 @@ def test_interrupted_swap_is_finished_on_next_read(spark, scratch_dir):
     assert after.count() == full.count()
     assert after.where(F.col("source_file").contains("yellow_tripdata_2024-01")).agg(F.min("tip_amount")).first()[0] == 99.0
     assert os.path.exists(f"{scratch_dir}/fact/_done_merge-test")
+
+
+def test_store_retires_only_its_own_old_versions(spark, scratch_dir):
+    from tripmart.sources.store import TableStore
+
+    first = TableStore(spark, scratch_dir)
+    first.publish(spark.range(1), "t")
+    kept_from_earlier_run = first.current_path("t")
+    store = TableStore(spark, scratch_dir)
+    for n in range(2, 6):
+        assert store.publish(spark.range(n), "t").count() == n
+    versions = sorted(p for p in os.listdir(f"{scratch_dir}/t") if p.startswith("v-"))
+    assert len(versions) == 3  # the earlier run's version and this run's last two
+    assert os.path.basename(kept_from_earlier_run) in versions

@@ -22,9 +22,14 @@ POINTER = "_CURRENT"
 class TableStore:
     """A folder of published tables, addressed by name."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int = 2):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this store published in this run, per table, oldest first.
+        # Only these are ever removed, and only once ``keep_versions`` newer
+        # ones exist, so a reader of the previous version is not cut off.
+        self.keep_versions = keep_versions
+        self._published: dict[str, list[str]] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -93,8 +98,16 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self.switch(name, version)
+        self._retire(name, version)
         return self.read(name)
 
+    def _retire(self, name: str, version: str) -> None:
+        mine = self._published.setdefault(name, [])
+        mine.append(version)
+        while len(mine) > self.keep_versions:
+            old = mine.pop(0)
+            self._fs.delete(self._Path(f"{self.table_dir(name)}/{old}"), True)
+
     def switch(self, name: str, version: str) -> None:
         """Atomically point ``name`` at ``version``: write a temporary pointer, then rename it."""
         table_dir = self._Path(self.table_dir(name))
