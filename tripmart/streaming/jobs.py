@@ -80,9 +80,9 @@ def _typed_union(streams: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [type_landed(s) for s in streams])
 
 
-def _run(query: StreamingQuery) -> StreamingQuery:
-    query.awaitTermination()
-    return query
+def _trigger(writer, available_now: bool):
+    """``availableNow``: process what has arrived, then stop; otherwise run continuously."""
+    return writer.trigger(availableNow=True) if available_now else writer
 
 
 # -- ingest ------------------------------------------------------------------------
@@ -97,14 +97,15 @@ def ingest_raw(streams: Sequence[DataFrame], out_path: str, checkpoint: str, ava
     """
     raw = reduce(DataFrame.unionByName, [to_raw_variant(s) for s in streams])
     writer = raw.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(out_path)
+    return _trigger(writer, available_now).start(out_path)
 
 
 # -- validation -----------------------------------------------------------------------
 
 
-def validate_stream(streams: Sequence[DataFrame], staged_path: str, quarantine_path: str, checkpoint: str) -> StreamingQuery:
+def validate_stream(
+    streams: Sequence[DataFrame], staged_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
     """Split arriving rows into staged trips and rejected rows with their reason.
 
     Each batch writes its two parts under ``batch=<id>``, replacing what a
@@ -119,12 +120,8 @@ def validate_stream(streams: Sequence[DataFrame], staged_path: str, quarantine_p
         rejected_typed(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         batch.unpersist()
 
-    return (
-        typed.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = typed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
 
 
 # -- fact and marts ----------------------------------------------------------------------
@@ -134,7 +131,9 @@ def _merge_batch_into_fact(fact: PartitionedFact, batch_fact: DataFrame) -> Data
     return fact.merge(batch_fact, combine=merge_newest)
 
 
-def merge_fact_stream(streams: Sequence[DataFrame], dim: DataFrame, fact: PartitionedFact, checkpoint: str) -> StreamingQuery:
+def merge_fact_stream(
+    streams: Sequence[DataFrame], dim: DataFrame, fact: PartitionedFact, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
     """Upsert each batch's valid trips into the fact; a stored row yields only to a newer landing.
 
     Only the file months present in a batch are read and rewritten.
@@ -144,9 +143,8 @@ def merge_fact_stream(streams: Sequence[DataFrame], dim: DataFrame, fact: Partit
     def merge(batch: DataFrame, batch_id: int) -> None:
         _merge_batch_into_fact(fact, fact_rows(stage_typed(batch), dim))
 
-    return (
-        typed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    writer = typed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
 
 
 def mart_stream(
@@ -156,6 +154,7 @@ def mart_stream(
     store: TableStore,
     checkpoint: str,
     marts: Sequence[str] = (DAILY, HOURLY),
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the fact and the marts current, recomputing only the mart rows a batch touches.
 
@@ -189,15 +188,16 @@ def mart_stream(
             store.publish(fresh, name)
         batch_fact.unpersist()
 
-    return (
-        typed.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    writer = typed.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
 
 
 # -- file statistics -----------------------------------------------------------------------
 
 
-def file_stats_stream(streams: Sequence[DataFrame], store: TableStore, checkpoint: str) -> StreamingQuery:
+def file_stats_stream(
+    streams: Sequence[DataFrame], store: TableStore, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
     """Per (file, landing) statistics kept current as rows arrive.
 
     The running counts and extremes live in the streaming state store (one
@@ -213,13 +213,8 @@ def file_stats_stream(streams: Sequence[DataFrame], store: TableStore, checkpoin
             batch = kept.unionByName(batch)
         store.publish(batch, FILE_STATS)
 
-    return (
-        stats.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stats.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
 
 
 # -- watermarked hourly demand -----------------------------------------------------------------
@@ -232,7 +227,12 @@ def event_time(ts: str = "pickup_at") -> "F.Column":
 
 
 def watermarked_hourly_demand(
-    streams: Sequence[DataFrame], dim: DataFrame, out_path: str, checkpoint: str, lateness: str = "6 hours"
+    streams: Sequence[DataFrame],
+    dim: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    lateness: str = "6 hours",
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Hourly zone demand that emits each hour once, when the watermark passes it.
 
@@ -263,13 +263,8 @@ def watermarked_hourly_demand(
         )
         .drop("_w")
     )
-    return (
-        agg.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(out_path)
-    )
+    writer = agg.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start(out_path)
 
 
 def landing_report(spark: SparkSession, root: str, raw: DataFrame) -> DataFrame:
