@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import day_name, hour_floor, minute_boundaries, safe_ratio
 
-# Largest dimension broadcast to every task; beyond it the join shuffles.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension broadcast to every task (about 10 MB of zone rows); beyond it the join shuffles.
+BROADCAST_MAX_ROWS = 100_000
 
 ZONE_SIDES = ("pickup", "dropoff")
 
