@@ -13,11 +13,16 @@ from tripmart.llm.ngrams import NgramSpace, SparseRows, fit_linear
 from tripmart.llm.tables import saved
 
 
-def sample_by_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
-    """Up to ``per_class`` rows of each non-null value of ``label``, chosen by a hash of the row: a small table."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64(*rows.columns), *rows.columns)
+def sample_by_class(rows: DataFrame, label: str, per_class: int, parts: int = 32) -> DataFrame:
+    """At most about ``per_class`` rows of each non-null value of ``label``, chosen by a hash of the row: a small table.
+
+    Each value's rows are dealt into ``parts`` groups that give up to an equal number, so
+    that every task passes on a few rows however frequent a value is.
+    """
+    key = F.xxhash64(*rows.columns)
+    order = Window.partitionBy(label, F.pmod(key, F.lit(parts))).orderBy(F.hash(*rows.columns), *rows.columns)
     chosen = rows.where(F.col(label).isNotNull()).withColumn("_rank", F.row_number().over(order))
-    return saved(chosen.where(F.col("_rank") <= per_class).drop("_rank"), "examples")
+    return saved(chosen.where(F.col("_rank") <= -(-per_class // parts)).drop("_rank"), "examples")
 
 
 @dataclass(frozen=True)
