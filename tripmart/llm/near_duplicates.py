@@ -86,9 +86,10 @@ class VantageTree:
         for node in range(2**depth - 1):
             own = held.pop(node)
             if len(own):
-                points[node] = own[0]
-                away = np.bitwise_count(own ^ own[0])
-                splits[node] = np.median(away)
+                # of a few points and radii, the ones that halve the node best
+                ways = [(p, np.bitwise_count(own ^ p)) for p in own[:: -(-len(own) // 8)]]
+                ways = [(p, away, int(np.median(away)) - less) for p, away in ways for less in (0, 1)]
+                points[node], away, splits[node] = min(ways, key=lambda way: abs((way[1] <= way[2]).mean() - 0.5))
                 held[2 * node + 1], held[2 * node + 2] = own[away <= splits[node]], own[away > splits[node]]
             else:
                 held[2 * node + 1] = held[2 * node + 2] = own
@@ -131,18 +132,26 @@ def close_pairs(prints: np.ndarray, ids: np.ndarray, home: np.ndarray, bits: int
 
 
 def link_fingerprints(
-    prints: DataFrame, bits: int, bands: int = 4, sample: int = 20_000, shard_rows: int = 1_000, block_rows: int = 8_000
+    prints: DataFrame,
+    bits: int,
+    bands: int | None = None,
+    sample: int = 20_000,
+    shard_rows: int = 1_000,
+    block_rows: int = 20_000,
 ) -> DataFrame:
     """Pairs of ids that connect all fingerprints at most ``bits`` apart, of distinct (``fingerprint``, ``id``) rows.
 
     The links are a spanning set: every pair within ``bits`` is joined through them.
+    With one band more than ``bits``, the default, every radius is zero and each
+    fingerprint lies in one shard of each band; fewer bands are wider, split
+    further, and send fingerprints to the shards that their radius overlaps.
     A shard of over ``block_rows`` rows is compared block against block in tasks of
     their own.
     """
     rows = prints.count()
     held = prints.orderBy(F.xxhash64("fingerprint")).limit(sample).toArrow()["fingerprint"].to_numpy().view(np.uint64)
     depth = int(np.clip(np.log2(max(rows, 1) / shard_rows), 0, np.log2(max(len(held), 8) / 8)))
-    forest = _forest(held, bits, bands, depth)
+    forest = _forest(held, bits, bands or bits + 1, depth)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
