@@ -17,7 +17,7 @@ import pyarrow as pa
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_STEP = 1 << 20
+_STEP = 1 << 17
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
