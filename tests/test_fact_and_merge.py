@@ -7,6 +7,7 @@ from tests.rows import landed, trip, zones
 from tripmart.operators.dedup import dedup_latest
 from tripmart.operators.fact import fact_rows
 from tripmart.operators.marts import daily_revenue, hourly_zone_demand
+from tripmart.sources.partitioned import PartitionedFact
 from tripmart.operators.merge import merge_newest, merge_upsert, sync_schema
 from tripmart.operators.staging import dim_zones, stage_landed, stage_zones
 from tripmart.plans.warehouse import Warehouse
@@ -139,3 +140,19 @@ def test_store_retires_only_its_own_old_versions(spark, scratch_dir):
     versions = sorted(p for p in os.listdir(f"{scratch_dir}/t") if p.startswith("v-"))
     assert len(versions) == 3  # the earlier run's version and this run's last two
     assert os.path.basename(kept_from_earlier_run) in versions
+
+
+def test_a_version_with_several_rows_keeps_them_all(spark):
+    schema = "trip_id string, loaded_at string, source_file string, zone string"
+    old = spark.createDataFrame([("a", "1", "f", "x"), ("a", "1", "f", "y"), ("b", "1", "f", "x")], schema)
+    new = spark.createDataFrame([("a", "2", "f", "x"), ("a", "2", "f", "z")], schema)
+    for merged in (merge_newest(old, new), merge_newest(new, old)):
+        assert sorted((r.trip_id, r.loaded_at, r.zone) for r in merged.collect()) == [("a", "2", "x"), ("a", "2", "z"), ("b", "1", "x")]
+
+
+def test_merging_no_rows_gives_an_empty_table_that_later_merges_fill(spark, scratch_dir):
+    rows = spark.createDataFrame([("a", "yellow_tripdata_2024-01.parquet", 1)], "trip_id string, source_file string, source_row_number bigint")
+    table = PartitionedFact(spark, scratch_dir + "/fact")
+    assert table.merge(rows.limit(0)).schema == table.read().schema == rows.schema
+    assert table.read().count() == 0
+    assert table.merge(rows).count() == table.read().count() == 1

@@ -72,3 +72,20 @@ def test_zone_seed_csv(spark, scratch_dir):
                 b'264,"Unknown","N/A","N/A"\r\n265,"N/A","Outside of NYC","N/A"\r\n')
     rows = [tuple(r) for r in load_zone_seed(spark, path).orderBy("LocationID").collect()]
     assert rows == [(1, "EWR", "Newark Airport", "EWR"), (264, "Unknown", "N/A", "N/A"), (265, "N/A", "Outside of NYC", "N/A")]
+
+
+def test_damaged_files_land_no_row_and_empty_ones_count_as_loaded(spark, scratch_dir):
+    rows = pa.table({"VendorID": pa.array(range(4000), pa.int64()), "passenger_count": pa.array(range(4000), pa.int64())})
+    for name, table in (("good", rows), ("hurt", rows), ("none", rows.slice(0, 0))):
+        path = os.path.join(scratch_dir, f"yellow/2024-01/yellow_tripdata_2024-01_{name}.parquet")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        pq.write_table(table, path, row_group_size=2000, use_dictionary=False)
+    hurt = path.replace("none", "hurt")
+    second = pq.ParquetFile(hurt).metadata.row_group(1).column(0).data_page_offset
+    with open(hurt, "r+b") as f:  # one row group damaged on purpose
+        f.seek(second)
+        f.write(b"\xff" * 200)
+    scan = scan_trip_files(spark, scratch_dir)
+    report = {r.source_file[-12:-8]: (r.loaded, r.rows_loaded) for r in load_report(scan).collect()}
+    assert report == {"good": (True, 4000), "hurt": (False, 0), "none": (True, 0)}
+    assert scan.raw.count() == 4000

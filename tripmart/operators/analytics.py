@@ -226,6 +226,27 @@ def zone_pair_flows(fact: DataFrame) -> DataFrame:
     )
 
 
+def zone_pair_top_routes(fact: DataFrame, routes: int = 3) -> DataFrame:
+    """Each pickup zone id's dropoff zones with most trips, and their share of its revenue.
+
+    Trips are counted per pair before anything is ranked.  Ties go to the smaller dropoff id, NULL last.
+    """
+    pairs = fact.groupBy("pickup_location_id", "dropoff_location_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("gross_revenue")
+    )
+    zone = Window.partitionBy("pickup_location_id")
+    order = zone.orderBy(F.col("trips").desc(), F.col("dropoff_location_id").asc_nulls_last())
+    ranked = pairs.withColumn("route_rank", F.row_number().over(order)).withColumn("_all", F.sum("gross_revenue").over(zone))
+    return ranked.where(F.col("route_rank") <= routes).select(
+        "pickup_location_id",
+        "route_rank",
+        "dropoff_location_id",
+        "trips",
+        "gross_revenue",
+        safe_ratio("gross_revenue", "_all").alias("revenue_share"),
+    )
+
+
 def peak_hour_by_zone(hourly: DataFrame) -> DataFrame:
     """Each pickup zone id's busiest hour of day (smallest hour on ties) and its share."""
     per_hour = hourly.groupBy("pickup_location_id", "pickup_hour_of_day").agg(

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.operators.dedup import dedup_latest
-
 
 def merge_upsert(target: DataFrame, source: DataFrame, key: str = "trip_id") -> DataFrame:
     """Replace target rows whose key the source has, insert new keys, keep the rest.
@@ -24,7 +22,8 @@ def merge_newest(target: DataFrame, source: DataFrame, key: str = "trip_id") ->
 
     A source row replaces a stored one when its ``loaded_at`` is later, or equal
     with a greater or equal ``source_file``; so merging batches in any order
-    gives the same table.
+    gives the same table.  A version keeps all its rows: a trip has several when its
+    zone id is listed more than once.
     """
     flagged = target.withColumn("_incoming", F.lit(0)).unionByName(
         source.withColumn("_incoming", F.lit(1))
@@ -34,7 +33,8 @@ def merge_newest(target: DataFrame, source: DataFrame, key: str = "trip_id") ->
         F.col("source_file").desc_nulls_last(),
         F.col("_incoming").desc(),
     )
-    return dedup_latest(flagged, key, order).drop("_incoming")
+    newest = F.rank().over(Window.partitionBy(key).orderBy(*order))
+    return flagged.withColumn("_rank", newest).where(F.col("_rank") == 1).drop("_incoming", "_rank")
 
 
 def sync_schema(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -23,7 +23,6 @@ from tripmart.operators.fact import fact_rows
 from tripmart.operators.marts import daily_revenue, hourly_zone_demand
 from tripmart.operators.staging import (
     dim_zones,
-    rejected_typed,
     stage_landed,
     stage_trips as stage_raw_trips,
     stage_zones,
@@ -32,7 +31,7 @@ from tripmart.operators.staging import (
     valid_trip,
 )
 from tripmart.functions.columns import trip_key
-from tripmart.plans.warehouse import Warehouse
+from tripmart.plans.warehouse import QUARANTINE, Warehouse
 from tripmart.schemas import ACCEPTED_PAYMENT_TYPES, LINEAGE
 from tripmart.session import fresh_dir
 from tripmart.sources.inputs import read_landed
@@ -111,7 +110,10 @@ def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return rejected_typed(type_landed_frames(read_landed(spark, folder).trips))
+    """Stage the trips as a view and return the quarantine table written beside it."""
+    wh = _warehouse(spark, "quarantine")
+    wh.stage(raw_rows(spark, folder))
+    return wh.store.read(QUARANTINE)
 
 
 def load_zone_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,6 +352,10 @@ def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.zone_pair_flows(fact(spark, folder))
 
 
+def zone_pair_top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.zone_pair_top_routes(fact(spark, folder))
+
+
 def peak_hour_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.peak_hour_by_zone(hourly_mart(spark, folder))
 

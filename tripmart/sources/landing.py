@@ -152,11 +152,46 @@ def with_lineage(df: DataFrame, root: str, loaded_at=None) -> DataFrame:
     )
 
 
-def _file_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    try:
-        return spark.read.parquet(path).schema
-    except Exception:  # unreadable footer: reported by the caller
-        return None
+# What Spark or Parquet say of a file that is not, or no longer, a Parquet file.
+_NOT_PARQUET = ("not a Parquet file", "magic number", "UNABLE_TO_INFER_SCHEMA", "TProtocolException", "corrupt")
+
+
+def _file_schema(spark: SparkSession, path: str, tries: int = 3) -> T.StructType | None:
+    """The file's schema, or None if its footer is damaged.
+
+    Any other error, such as a timeout or a missing permission, is tried again and
+    then raised: a good file is never skipped for it.
+    """
+    for left in reversed(range(tries)):
+        try:
+            return spark.read.parquet(path).schema
+        except Exception as error:
+            if any(sign in str(error) for sign in _NOT_PARQUET):
+                return None
+            if not left:
+                raise
+    return None
+
+
+def footer_rows(spark: SparkSession, root: str, files: Sequence[TripFile]) -> DataFrame:
+    """``source_file`` and the ``rows`` its footer names, in one job for files of any layout.
+
+    No column is read.  Files without rows or with a damaged footer are left out.
+    """
+    reader = spark.read.schema("_no_column int").option("ignoreCorruptFiles", "true")
+    rows = with_lineage(reader.parquet(*[f.path for f in files]), root)
+    return rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _damaged(spark: SparkSession, root: str, schema: T.StructType, files: Sequence[TripFile]) -> set[str]:
+    """Files with fewer readable rows than their footer names, found by decoding every column."""
+    reader = spark.read.schema(schema).option("ignoreCorruptFiles", "true")
+    whole = with_lineage(reader.parquet(*[f.path for f in files]), root)
+    # one for each row, in a form that needs every column's values
+    one = F.xxhash64(*(F.col(f"`{c}`") for c in schema.names)).bitwiseAND(0) + 1
+    decoded = F.sum(one).alias("decoded")
+    found = footer_rows(spark, root, files).join(whole.groupBy("source_file").agg(decoded), "source_file", "left")
+    return {r[0] for r in found.where(F.coalesce("decoded", F.lit(0)) < F.col("rows")).select("source_file").collect()}
 
 
 def read_trip_files(
@@ -171,9 +206,10 @@ def read_trip_files(
     footer-reading job per file); each group is read once with its
     explicit schema (so inference never trips over a bad file) and tagged with
     lineage.  The plan grows with the number of layouts, not the number of
-    files.  Returns the frames, every listed file, and the files whose footer
-    could not be read (skipped); ``ignoreCorruptFiles`` covers files that break
-    later in the read.
+    files.  Returns the frames, every listed file, and the files that are damaged:
+    those whose footer can't be read, and those with fewer readable rows than
+    their footer names.  None of a damaged file's rows are in the frames, which
+    costs one more pass over the files; a read error after that fails the job.
     """
     files = list_trip_files(spark, root, months)
     groups: dict[str, tuple[T.StructType, list[TripFile]]] = {}
@@ -187,12 +223,12 @@ def read_trip_files(
         groups.setdefault(schema.json(), (schema, []))[1].append(f)
     frames = []
     for schema, members in groups.values():
-        df = (
-            spark.read.schema(schema)
-            .option("recursiveFileLookup", "true")
-            .option("ignoreCorruptFiles", "true")
-            .parquet(*[m.path for m in members])
-        )
+        damaged = _damaged(spark, root, schema, members)
+        unreadable += [m for m in members if m.relative in damaged]
+        members = [m for m in members if m.relative not in damaged]
+        if not members:
+            continue
+        df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*[m.path for m in members])
         frames.append(with_lineage(df, root, loaded_at))
     return frames, files, unreadable
 
@@ -225,7 +261,7 @@ def load_report(scan: LandingScan) -> DataFrame:
     joined = listing.join(counts, "source_file", "left")
     return joined.select(
         "source_file",
-        (F.col("readable") & F.col("n").isNotNull()).alias("loaded"),
+        F.col("readable").alias("loaded"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("rows_loaded"),
     )
 

@@ -18,6 +18,7 @@ and repeats the swap from the staging copy, so no month is lost.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -33,6 +34,8 @@ from tripmart.session import fresh_dir
 PARTITION = "file_month_key"
 # Partition value of rows whose file name carries no month.
 NO_MONTH = "none"
+# Holds the columns of a table that has no rows yet.
+EMPTY_SCHEMA = "_empty_schema"
 
 
 def file_month_key(source_file: str = "source_file") -> Column:
@@ -57,15 +60,19 @@ class PartitionedFact:
         found = []
         for st in self._fs.listStatus(root):
             if st.getPath().getName().startswith("_pending_merge-"):
-                stream = self._fs.open(st.getPath())
-                try:
-                    jvm = self.spark.sparkContext._jvm
-                    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                    found.append((st.getPath(), reader.readLine().strip()))
-                finally:
-                    stream.close()
+                found.append((st.getPath(), self._line(st.getPath())))
         return found
 
+    def _line(self, path: object) -> str:
+        """The first line of a small file; Spark's own readers pass over hidden names."""
+        stream = self._fs.open(path)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return reader.readLine().strip()
+        finally:
+            stream.close()
+
     def recover(self) -> None:
         """Finish any swap a crashed merge left half done, from its staging copy."""
         for marker, staging in self._pending():
@@ -86,8 +93,11 @@ class PartitionedFact:
         return self.spark.read.option("basePath", self.path).parquet(self.path)
 
     def read(self) -> DataFrame:
-        """The fact rows, without the partition column."""
+        """The fact rows, without the partition column; a table that was only merged with no rows is empty."""
         self.recover()
+        marker = self._Path(f"{self.path}/{EMPTY_SCHEMA}")
+        if not self.exists() and self._fs.exists(marker):
+            return self.spark.createDataFrame([], T.StructType.fromJson(json.loads(self._line(marker))))
         return self._stored().drop(PARTITION)
 
     def schema(self) -> T.StructType:
@@ -116,9 +126,11 @@ class PartitionedFact:
         """
         self.recover()
         if not self.exists():
-            # Nothing is read from the table, so the rows go straight in; each
-            # task writes its share of every month, with no shuffle.
-            self._write(rows.withColumn(PARTITION, file_month_key()).sortWithinPartitions(PARTITION))
+            # Nothing is read from the table, so the rows go straight in.  Each month is
+            # gathered, and a heavy one split, so that few files are written.
+            self._write(rows.withColumn(PARTITION, file_month_key()).hint("rebalance", PARTITION))
+            if not self.exists():
+                self._put(f"{self.path}/{EMPTY_SCHEMA}", rows.schema.json())
             return self.read()
         # Kept while the touched months are listed and the merge runs, so the
         # rows are computed once; a lost executor recomputes its part.
@@ -137,6 +149,13 @@ class PartitionedFact:
             new.unpersist()
         return self.read()
 
+    def _put(self, path: str, text: str) -> None:
+        out = self._fs.create(self._Path(path), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
     def _commit(self, df: DataFrame) -> None:
         # Write the new months away from the table, then swap them in: a table
         # cannot be overwritten by a plan that reads it.
@@ -145,11 +164,7 @@ class PartitionedFact:
         merge_id = uuid.uuid4().hex
         pending = self._Path(f"{self.path}/_pending_merge-{merge_id}")
         tmp = self._Path(f"{self.path}/.pending-{merge_id}")
-        out = self._fs.create(tmp, True)
-        try:
-            out.write(bytearray(staging.encode("utf-8")))
-        finally:
-            out.close()
+        self._put(tmp.toString(), staging)
         self._fs.rename(tmp, pending)
         self._swap_in(staging)
         self._fs.rename(pending, self._Path(f"{self.path}/_done_merge-{merge_id}"))

@@ -238,10 +238,12 @@ def watermarked_hourly_demand(
 
     Rows whose pickup is older than the watermark (latest pickup seen minus
     ``lateness``) are dropped.  Trip versions are not reconciled: each valid
-    row counts where it arrives.  The zone dimension joins as a broadcast
+    row counts where it arrives.  A pickup over a day after its row was landed is a wrong
+    clock: it is left out here, as it would move the watermark past all later trips.  The zone dimension joins as a broadcast
     stream-static lookup.
     """
-    staged = stage_typed(_typed_union(streams)).withColumn("_event_time", event_time())
+    staged = stage_typed(_typed_union(streams)).where(F.col("pickup_at") <= F.col("loaded_at") + F.expr("interval 1 day"))
+    staged = staged.withColumn("_event_time", event_time())
     enriched = join_zones(staged, dim).withColumn("pickup_hour", hour_floor("pickup_at"))
     agg = (
         enriched.withWatermark("_event_time", lateness)
@@ -270,18 +272,21 @@ def watermarked_hourly_demand(
 def landing_report(spark: SparkSession, root: str, raw: DataFrame) -> DataFrame:
     """Per file under a landing root: whether its rows reached ``raw`` and how many.
 
-    Streams skip unreadable files; this report names them.  Row counts come
-    from one aggregation of the raw table by ``source_file``; only files with
-    no landed rows have their footer probed, to tell an unreadable file from an
-    empty or not yet processed one.
+    Streams skip what they can't read of a file; this report names such files: a
+    file is loaded when all rows that its footer names are in ``raw``.  Row counts
+    come from one aggregation of each side by ``source_file``; only files without
+    rows have their schema probed, to tell an unreadable file from an empty one.
     """
-    from tripmart.sources.landing import _file_schema, list_trip_files
+    from tripmart.sources.landing import _file_schema, footer_rows, list_trip_files
 
     files = list_trip_files(spark, root)
-    counts = {r[0]: r[1] for r in raw.groupBy("source_file").count().collect()}
+    if not files:
+        return spark.createDataFrame([], "source_file string, loaded boolean, readable boolean, rows_loaded bigint")
+    landed = raw.groupBy("source_file").agg(F.countDistinct("source_row_number").alias("landed"))
+    counts = {r[0]: (r[1], r[2] or 0) for r in footer_rows(spark, root, files).join(landed, "source_file", "left").collect()}
     rows = []
     for f in files:
-        n = counts.get(f.relative, 0)
-        readable = n > 0 or _file_schema(spark, f.path) is not None
-        rows.append((f.relative, n > 0, readable, n))
+        expected, n = counts.get(f.relative, (0, 0))
+        readable = expected > 0 or _file_schema(spark, f.path) is not None
+        rows.append((f.relative, readable and n == expected, readable, n))
     return spark.createDataFrame(rows, "source_file string, loaded boolean, readable boolean, rows_loaded bigint")
