@@ -103,8 +103,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: i
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES.types)], schema=_TYPES)
 
         for whole in batches:
-            for low in range(0, len(whole), 1000):
-                batch = whole.slice(low, 1000)
+            for low in range(0, len(whole), 250):
+                batch = whole.slice(low, 250)
                 for doc, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(batch["text"].to_pylist())):
                     rows += packer.add(doc, ids + end)
                 if rows:

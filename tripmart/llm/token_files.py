@@ -120,8 +120,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
             return pa.RecordBatch.from_arrays([pa.array([segment(names, held)], pa.binary())], ["segment"])
 
         for whole in batches:
-            for low in range(0, len(whole), 1000):
-                batch = whole.slice(low, 1000)
+            for low in range(0, len(whole), 250):
+                batch = whole.slice(low, 250)
                 for doc, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(batch["text"].to_pylist())):
                     names.append(doc)
                     held.append(ids + end)

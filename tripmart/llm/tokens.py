@@ -38,7 +38,7 @@ class WordEncoder:
     Texts with runs of white space are encoded as a whole.
     """
 
-    def __init__(self, path: str, held: int = 400_000):
+    def __init__(self, path: str, held: int = 200_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._spaces = _spaces(path)
         self._lead = " " if self._spaces == "kept" else ""
