@@ -27,7 +27,10 @@ def whole(name, text):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_by_word_gives_the_ids_of_whole_texts(name):
     full, encoder = Tokenizer.from_file(file(name)), WordEncoder(file(name), held=40)
-    pieces = st.sampled_from([" ", " ", " ", "\n", "\t", " ", "a", "Be", "é", "́", "'s", "'", ".", ",", "7", "<|endoftext|>", "ß", "漢"])
+    pieces = st.sampled_from(
+        [" ", " ", " ", "\n", "\t", " ", "a", "Be", "é", "́", "'s", "'", ".", ",", "7", "<|endoftext|>", "ß", "漢"]
+        + ["İ", "€", "²", "S", "\x1c", "\xa0", "\u3000"]
+    )
 
     @settings(max_examples=400, deadline=None)
     @given(st.lists(st.lists(pieces, max_size=14).map("".join), max_size=4))

@@ -3,88 +3,80 @@
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from functools import lru_cache
 from itertools import chain
 
 from tokenizers import Tokenizer
 
-_MARKS = frozenset(".,;:!?")
+# The pattern of tokenizers whose tokens are letters, one digit or other characters, without white space.
+_LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LATIN = r"0-9A-Za-zÀ-ÖØ-öø-įı-ɏ"  # without İ, whose lower case ends in a combining dot
+_MARKS = r"!-/:-@\[-`{-~"
+# White space and what follows it, up to the next white space or the next ASCII mark after a Latin letter or digit.
+_PIECES = re.compile(rf"[{_SPACE}]*[^{_SPACE}{_LATIN}]*[{_LATIN}]*(?:[^{_SPACE}{_LATIN}{_MARKS}][^{_SPACE}{_LATIN}]*[{_LATIN}]*)*")
 
-def _spaces(path: str) -> str:
-    """What the tokenizer in this file does at a single space between words.
 
-    "kept": the space starts the next word's first token; "dropped": it is in no
-    token; "unknown": texts must be encoded as a whole.
-    """
-    with open(path, encoding="utf-8") as file:
-        parts = json.load(file)
+def _splits(parts: dict) -> bool:
+    """Whether no token of this tokenizer reaches over the ends of pieces."""
     before, folded = parts["pre_tokenizer"] or {}, parts["normalizer"]
-    if before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"] and not folded:
-        return "kept"
-    steps = before.get("pretokenizers", [{}])
-    folds = {step["type"] for step in (folded or {}).get("normalizers", [])}
-    if steps[0].get("behavior") == "Removed" and steps[0]["invert"] and folds <= {"NFC", "Replace", "Lowercase"}:
-        return "dropped"
-    return "unknown"
+    if any(x["normalized"] or x["lstrip"] or x["rstrip"] for x in parts["added_tokens"]):
+        return False
+    if before.get("type") == "ByteLevel":
+        return before["use_regex"] and not before["add_prefix_space"] and not folded
+    step = before.get("pretokenizers", [{}])[0]
+    folds = {x["type"] for x in (folded or {}).get("normalizers", [])}
+    return step.get("pattern") == {"Regex": _LETTER_RUNS} and step["invert"] and folds <= {"NFC", "Replace", "Lowercase"}
 
 
 class WordEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, the same ids as encoding each text as a whole.
 
-    No token spans a single space between two words, so a text's ids are those of its
-    words in turn.  Ids of up to ``held`` distinct words are kept from text to text.
-    Texts with runs of white space are encoded as a whole.
+    A text's ids are those of its pieces in turn.  Ids of up to ``held`` distinct pieces
+    are kept from text to text; when they are full, those met only once go first.  Texts that
+    spell out a special token, and all texts of tokenizers of another build, are encoded as a whole.
     """
 
     def __init__(self, path: str, held: int = 200_000):
         self._tokenizer = Tokenizer.from_file(path)
-        self._spaces = _spaces(path)
-        self._lead = " " if self._spaces == "kept" else ""
+        with open(path, encoding="utf-8") as file:
+            parts = json.load(file)
+        self._split = _splits(parts)
+        self._special = [x["content"] for x in parts["added_tokens"]]
         self._held = held
-        self._ids: dict[str, bytes | None] = {}
+        self._ids: dict[str, bytes] = {}
+        self._again: set[str] = set()
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _learn(self, words: set[str]) -> None:
-        """Adds the ids of new words; a word that white space starts or ends gets none, as its neighbours matter."""
-        ids, lead = self._ids, self._lead
-        if len(ids) + len(words) > self._held:
-            ids.clear()
-            words = words | _MARKS
-        ended = {w for w in words if w[-1:] in _MARKS and w[:-1].isalpha()}
-        plain = list((words - ended) | ({w[:-1] for w in ended} - ids.keys()))
-        ids.update(zip(plain, self._whole([lead + w for w in plain])))
-        if lead:
-            ids.update((w, None) for w in plain if not w or w[0].isspace() or w[-1].isspace())
-        marks = dict(zip(_MARKS, self._whole(list(_MARKS)))) if ended else {}
-        ids.update((w, ids[w[:-1]] + marks[w[-1]]) for w in ended)
+    def _learn(self, pieces: set[str]) -> None:
+        new = pieces - self._ids.keys()
+        known = pieces - new
+        self._again |= known
+        if len(self._ids) + len(new) > self._held:
+            kept = self._again if len(self._again) + len(new) <= self._held * 3 // 4 else known
+            self._ids = {x: self._ids[x] for x in kept}
+            self._again = set()
+        missing = list(new)
+        self._ids.update(zip(missing, self._whole(missing)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null counts as empty."""
         texts = [text or "" for text in texts]
-        if self._spaces == "unknown":
+        if not self._split:
             return self._whole(texts)
-        split = [text.split(" ") for text in texts]
-        words = set(chain.from_iterable(x[1:] if self._lead else x for x in split))
-        if len(words) > self._held:
+        pieces = [None if any(x in text for x in self._special) else _PIECES.findall(text) for text in texts]
+        distinct = set(chain.from_iterable(filter(None, pieces)))
+        if len(distinct) > self._held:
             return self._whole(texts)
-        if new := words - self._ids.keys():
-            kept = len(self._ids)
-            self._learn(new)
-            if len(self._ids) < kept:  # the store was emptied, known words of these texts with it
-                self._learn(words - self._ids.keys())
-        first = self._whole([x[0] for x in split]) if self._lead else None
-        out = []
-        for i, x in enumerate(split):
-            try:
-                out.append(first[i] + b"".join([self._ids[w] for w in x[1:]]) if first else b"".join([self._ids[w] for w in x]))
-            except TypeError:
-                out.append(self._whole([texts[i]])[0])
-        return out
+        self._learn(distinct)
+        ids = self._ids.__getitem__
+        return [self._whole([text])[0] if x is None else b"".join(map(ids, x)) for text, x in zip(texts, pieces)]
 
 
 @lru_cache(maxsize=2)
