@@ -171,3 +171,38 @@ def warehouse_summary(raw: DataFrame, fact: DataFrame, daily: DataFrame, hourly:
         _count_row(hourly, "agg_hourly_zone_demand").withColumn("_o", F.lit(3)),
     ]
     return reduce(DataFrame.unionByName, with_order).orderBy("_o").drop("_o")
+
+
+def _measures(report: DataFrame, name: str, *keys: str) -> DataFrame:
+    """A report's rows as ``report, key_1, key_2, measure, value``, one per column that is no key."""
+    texts = [F.col(k).cast("string") for k in keys] + [F.lit(None).cast("string")] * (2 - len(keys))
+    values = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in report.columns if c not in keys]
+    return report.select(F.lit(name).alias("report"), texts[0].alias("key_1"), texts[1].alias("key_2"), F.inline(F.array(*values)))
+
+
+def dashboard(fact: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The five dashboard reports over stored tables, in one long table of measures."""
+    parts = [
+        _measures(kpi_summary(fact), "dashboard_kpis"),
+        _measures(daily_revenue_trend(daily), "daily_revenue_trend", "pickup_date"),
+        _measures(demand_heatmap(hourly), "demand_heatmap", "pickup_day_name", "pickup_hour_of_day"),
+        _measures(top_zones_by_trips(hourly), "top_zones_by_trips", *ZONE_GROUP),
+        _measures(airport_pct_by_hour(hourly), "airport_pct_by_hour", "pickup_hour_of_day"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def table_columns(tables: Mapping[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Per column of each named ``(kind, table)``: its place, type, and how many of the rows fill it."""
+    parts = []
+    for name, (kind, df) in tables.items():
+        counts = df.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(f"`{c}`").alias(f"n{i}") for i, c in enumerate(df.columns)])
+        rows = [
+            F.struct(
+                F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
+                F.lit(f.dataType.simpleString()).alias("data_type"), F.col("row_count"), F.col(f"n{i}").alias("filled_count"),
+            )
+            for i, f in enumerate(df.schema.fields)
+        ]
+        parts.append(counts.select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, parts)

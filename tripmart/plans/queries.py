@@ -11,12 +11,13 @@ and return what they published, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import analytics, quality, reports
+from tripmart.operators import analytics, balance, changes, quality, reports
 from tripmart.operators.dedup import dedup_latest
 from tripmart.operators.enrich import join_zones, with_airport_trip, with_duration, with_ratios, with_time_features
 from tripmart.operators.fact import fact_rows
@@ -34,8 +35,9 @@ from tripmart.functions.columns import trip_key
 from tripmart.plans.warehouse import QUARANTINE, Warehouse
 from tripmart.schemas import ACCEPTED_PAYMENT_TYPES, LINEAGE
 from tripmart.session import fresh_dir
-from tripmart.sources.inputs import read_landed
+from tripmart.sources.inputs import read_landed, table_path
 from tripmart.sources.landing import land_frames, month_selector
+from tripmart.sources.zones import read_zone_files
 
 
 # -- shared lazy inputs ---------------------------------------------------------
@@ -461,10 +463,74 @@ def approx_distinct_zone_pairs_daily(spark: SparkSession, folder: str) -> DataFr
     return analytics.approx_distinct_zone_pairs_daily(fact(spark, folder))
 
 
-
 def hourly_speed_profile(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.hourly_speed_profile(fact(spark, folder))
 
 
 def cash_card_tip_gap(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.cash_card_tip_gap(fact(spark, folder))
+
+
+# -- later deliveries ---------------------------------------------------------------------------
+
+# Loads from this time on are corrections of trips already reported.
+FIRST_RELOAD = "2024-04-15 00:00:00"
+
+
+def zone_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "zone_seed_files"))
+
+
+def load_zone_seed(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every delivered zone lookup; the newest becomes the stored zone seed."""
+    return _warehouse(spark, "zone_seed").store_zone_files(zone_files(spark, folder))
+
+
+def zone_seed_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.zone_seed_impact(read_zone_files(zone_files(spark, folder)), latest_trip_versions(spark, folder))
+
+
+def audit_trip_file_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.trip_file_fields(read_landed(spark, folder).trips)
+
+
+def revenue_restatement(spark: SparkSession, folder: str, cutoff: str = FIRST_RELOAD) -> DataFrame:
+    return changes.revenue_restatement(staged(spark, folder), zone_dim(spark, folder), cutoff)
+
+
+def withdrawn_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.withdrawn_trips(type_landed_frames(read_landed(spark, folder).trips))
+
+
+def zone_vehicle_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return balance.zone_vehicle_balance(fact(spark, folder))
+
+
+def zone_demand_forecast(spark: SparkSession, folder: str, first_day: dt.date = dt.date(2024, 3, 25)) -> DataFrame:
+    return balance.zone_demand_forecast(hourly_mart(spark, folder), zone_dim(spark, folder), first_day)
+
+
+# -- published tables ---------------------------------------------------------------------------
+
+
+def publish_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish views, dimension, fact and marts under their names, and describe what the names hold."""
+    inputs = read_landed(spark, folder)
+    wh = Warehouse(spark, fresh_dir(spark, "named"))
+    wh.land_frames(inputs.trips)
+    wh.load_zones(inputs.zones)
+    wh.stage(write_quarantine=False)
+    wh.build_fact()
+    wh.rebuild_marts()
+    return reports.table_columns(wh.publish_names())
+
+
+def serve_dashboard(spark: SparkSession, folder: str, cutoff: str = FIRST_RELOAD) -> DataFrame:
+    """The dashboard over the fact and marts of the loads before ``cutoff``; later landings don't show until merged."""
+    inputs = read_landed(spark, folder)
+    wh = _warehouse(spark, "dashboard")
+    earlier = stage_landed([t.where(changes.landed_before(cutoff)) for t in inputs.trips])
+    wh.merge_fact(fact_rows(earlier, wh.load_zones(inputs.zones)))
+    wh.rebuild_marts()
+    wh.land_frames(inputs.trips)
+    return reports.dashboard(wh.fact(), wh.daily(), wh.hourly())

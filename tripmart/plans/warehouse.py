@@ -30,6 +30,7 @@ from tripmart.operators.staging import (
 from tripmart.sources.landing import land_frames, month_selector
 from tripmart.sources.partitioned import PartitionedFact
 from tripmart.sources.store import TableStore
+from tripmart.sources.zones import newest_zone_file, read_zone_files
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,8 @@ DIM = "dim_zones"
 FACT = "fct_taxi_trips"
 DAILY = "mart_daily_revenue"
 HOURLY = "agg_hourly_zone_demand"
+FACT_SNAPSHOT = "fct_taxi_trips_snapshot"
+ZONE_SEED = "taxi_zone_seed"
 MERGE_LOG = "fact_merge_log"
 STAGED_TRIPS_VIEW = "stg_yellow_taxi_trips"
 STAGED_ZONES_VIEW = "stg_taxi_zones"
@@ -102,6 +105,12 @@ class Warehouse:
         dim = dim_zones(staged) if airport_zones is None else dim_zones(staged, airport_zones)
         return self.store.publish(dim, DIM)
 
+    def store_zone_files(self, files: DataFrame) -> DataFrame:
+        """Replace the stored zone seed by the newest delivered lookup; returns the lines of every file."""
+        lines = read_zone_files(files)
+        self.store.publish(newest_zone_file(lines), ZONE_SEED)
+        return lines
+
     def dim(self) -> DataFrame:
         return self.store.read(DIM)
 
@@ -204,6 +213,31 @@ class Warehouse:
     def hourly(self) -> DataFrame:
         return self.store.read(HOURLY)
 
+    # -- names for SQL -----------------------------------------------------------
+    def publish_names(self) -> dict[str, tuple[str, DataFrame]]:
+        """Give SQL users the stored tables by name, beside the staged views; returns what the names hold.
+
+        Tables are external: a name points at the stored files and dropping it leaves
+        them.  Publish again after a refresh.  A managed table of the same name is never replaced.
+        """
+        catalog, found = self.spark.catalog, {}
+        for view in (STAGED_TRIPS_VIEW, STAGED_ZONES_VIEW):
+            found[view] = ("view", self.spark.table(self.view_prefix + view))
+        paths = {name: self.store.current_path(name) for name in (DIM, DAILY, HOURLY)}
+        for name, path in (paths | {FACT: self.fact_snapshot()}).items():
+            if catalog.tableExists(name):
+                if catalog.getTable(name).tableType != "EXTERNAL":
+                    raise ValueError(f"{name} is already the name of a table that this warehouse did not publish")
+                self.spark.sql(f"DROP TABLE {name}")
+            catalog.createTable(name, path, "parquet")
+            found[name] = ("table", self.spark.table(name))
+        return found
+
+    def fact_snapshot(self) -> str:
+        """The folder of a copy of the fact with its own columns only, which merges leave alone."""
+        self.store.publish(self.fact(), FACT_SNAPSHOT)
+        return self.store.current_path(FACT_SNAPSHOT)
+
     # -- checks and summary ----------------------------------------------------
     def check_tables(self) -> dict[str, DataFrame]:
         return {
