@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.conftest import sf_dir
 from tripmart.operators.fact import fact_rows
 from tripmart.operators.staging import dim_zones, stage_landed, stage_zones
+from tripmart.sources.dated import read_mart
 from tripmart.sources.inputs import read_landed
 from tripmart.sources.partitioned import PartitionedFact
 from tripmart.sources.store import TableStore
@@ -59,8 +60,8 @@ def test_streamed_fact_and_marts_equal_batch(spark, scratch_dir):
     from tripmart.operators.marts import daily_revenue
 
     keys = ["pickup_date", "pickup_borough", "pickup_zone", "trip_count"]
-    assert store.read(jobs.DAILY).select(*keys).exceptAll(daily_revenue(batch_fact).select(*keys)).count() == 0
-    assert daily_revenue(batch_fact).select(*keys).exceptAll(store.read(jobs.DAILY).select(*keys)).count() == 0
+    assert read_mart(store, jobs.DAILY).select(*keys).exceptAll(daily_revenue(batch_fact).select(*keys)).count() == 0
+    assert daily_revenue(batch_fact).select(*keys).exceptAll(read_mart(store, jobs.DAILY).select(*keys)).count() == 0
 
 
 def test_real_trip_files_stream_in_with_lineage(spark, scratch_dir):

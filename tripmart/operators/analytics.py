@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import file_month, safe_ratio, year_month
-from tripmart.operators.enrich import broadcast_bounded
 from tripmart.operators.staging import valid_trip
 from tripmart.schemas import DEFAULT_AIRPORT_ZONES
 
@@ -382,7 +381,7 @@ def zone_name_collisions(dim: DataFrame) -> DataFrame:
 
 
 def unknown_zone_ids(fact: DataFrame, zones: DataFrame, key: str = "LocationID") -> DataFrame:
-    known = broadcast_bounded(zones.select(F.col(key).cast("bigint").alias("_known")).distinct())
+    known = zones.select(F.col(key).cast("bigint").alias("_known")).distinct()
     parts = []
     for side in ("pickup", "dropoff"):
         col = f"{side}_location_id"

@@ -1,8 +1,7 @@
 """Zone lookups and derived trip measures.
 
-The zone dimension is small and of fixed size (one row per taxi zone), so both
-lookups broadcast it instead of shuffling the trips; :func:`broadcast_bounded`
-checks the row count first and falls back to a shuffled join beyond the bound.
+The zone dimension is small (one row per taxi zone), so Spark's own size threshold
+broadcasts it to both lookups instead of shuffling the trips.
 """
 
 from __future__ import annotations
@@ -12,22 +11,9 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import day_name, hour_floor, minute_boundaries, safe_ratio
 
-# Largest dimension broadcast to every task (about 10 MB of zone rows); beyond it the join shuffles.
-BROADCAST_MAX_ROWS = 100_000
-
 ZONE_SIDES = ("pickup", "dropoff")
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count is one small job over the dimension, which proves the size bound
-    instead of trusting a file-size estimate.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def zone_attributes(dim: DataFrame, side: str) -> DataFrame:
     """The dimension's attributes renamed for one role (``pickup`` or ``dropoff``)."""
     return dim.select(
@@ -39,18 +25,13 @@ def zone_attributes(dim: DataFrame, side: str) -> DataFrame:
     )
 
 
-def join_zone(trips: DataFrame, dim: DataFrame, side: str, broadcast: bool | None = None) -> DataFrame:
+def join_zone(trips: DataFrame, dim: DataFrame, side: str) -> DataFrame:
     """Left-join one role of the zone dimension on ``<side>_location_id``.
 
     Unmatched trips keep one row with NULL attributes; a NULL id never matches;
-    an id listed twice in the dimension gives one row per match.  ``broadcast``
-    None checks the dimension's size first; True or False decides directly.
+    an id listed twice in the dimension gives one row per match.
     """
     z = zone_attributes(dim, side)
-    if broadcast is None:
-        z = broadcast_bounded(z)
-    elif broadcast:
-        z = F.broadcast(z)
     joined = trips.join(z, F.col(f"{side}_location_id") == F.col(f"_{side}_zone_key"), "left")
     return joined.drop(f"_{side}_zone_key")
 
@@ -66,13 +47,9 @@ def join_dropoff_zone(trips: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def join_zones(trips: DataFrame, dim: DataFrame) -> DataFrame:
-    """Both roles: pickup then dropoff attributes and airport flags.
-
-    The dimension's size is checked once for both lookups.
-    """
-    small = dim.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    """Both roles: pickup then dropoff attributes and airport flags."""
     for side in ZONE_SIDES:
-        trips = join_zone(trips, dim, side, broadcast=small)
+        trips = join_zone(trips, dim, side)
     return trips
 
 

@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.enrich import broadcast_bounded
 from tripmart.schemas import ACCEPTED_BOROUGHS, ACCEPTED_PAYMENT_TYPES
 
 
@@ -42,7 +41,7 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataF
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` equals no ``key`` of ``parent``."""
-    keys = broadcast_bounded(parent.select(F.col(key).alias("_parent_key")).distinct())
+    keys = parent.select(F.col(key).alias("_parent_key")).distinct()
     return child.where(F.col(column).isNotNull()).join(
         keys, F.col(column) == F.col("_parent_key"), "left_anti"
     )
@@ -101,7 +100,7 @@ def _row_counts(df: DataFrame, model: str, checks: list[tuple[int, Check]], dim:
             exprs.append(F.count_if(F.col(chk.column).isNull()).alias(f"c{order}"))
         else:  # relationships: look the key up in the dimension
             key = f"_key{order}"
-            keys = broadcast_bounded(dim.select(F.col("location_id").alias(key)).distinct())
+            keys = dim.select(F.col("location_id").alias(key)).distinct()
             source = source.join(keys, F.col(chk.column) == F.col(key), "left")
             exprs.append(F.count_if(F.col(chk.column).isNotNull() & F.col(key).isNull()).alias(f"c{order}"))
     agg = source.agg(*exprs)

@@ -27,6 +27,7 @@ from tripmart.operators.staging import (
     stage_zones,
     type_trips,
 )
+from tripmart.sources.dated import publish_mart, read_mart, refresh_mart, touched_dates
 from tripmart.sources.landing import land_frames, month_selector
 from tripmart.sources.partitioned import PartitionedFact
 from tripmart.sources.store import TableStore
@@ -40,7 +41,6 @@ DIM = "dim_zones"
 FACT = "fct_taxi_trips"
 DAILY = "mart_daily_revenue"
 HOURLY = "agg_hourly_zone_demand"
-FACT_SNAPSHOT = "fct_taxi_trips_snapshot"
 ZONE_SEED = "taxi_zone_seed"
 MERGE_LOG = "fact_merge_log"
 STAGED_TRIPS_VIEW = "stg_yellow_taxi_trips"
@@ -186,58 +186,46 @@ class Warehouse:
     def rebuild_marts(self, fact: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """Fully replace both marts from the fact."""
         fact = self.fact() if fact is None else fact
-        daily = self.store.publish(daily_revenue(fact), DAILY)
-        hourly = self.store.publish(hourly_zone_demand(fact), HOURLY)
+        daily = publish_mart(self.store, DAILY, daily_revenue(fact))
+        hourly = publish_mart(self.store, HOURLY, hourly_zone_demand(fact))
         return daily, hourly
 
     def refresh_marts_for_dates(self, dates: DataFrame, fact: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """Recompute both marts only for the pickup dates in ``dates`` (column ``pickup_date``).
 
-        Only the fact rows of those dates are aggregated; the other dates' mart
-        rows are carried into the new version unchanged.  The date list is as
-        small as the calendar span of a load.
+        Only those dates are read from the fact and rewritten in the marts.
         """
         fact = self.fact() if fact is None else fact
-        dates = dates.select("pickup_date").distinct()
-        touched = fact.join(dates, "pickup_date", "left_semi")
-        out = []
-        for name, build in ((DAILY, daily_revenue), (HOURLY, hourly_zone_demand)):
-            kept = self.store.read(name).join(dates, "pickup_date", "left_anti")
-            fresh = build(touched)
-            out.append(self.store.publish(kept.unionByName(fresh), name))
-        return out[0], out[1]
+        days = touched_dates(dates)
+        daily = refresh_mart(self.store, DAILY, daily_revenue, fact, days)
+        return daily, refresh_mart(self.store, HOURLY, hourly_zone_demand, fact, days)
 
     def daily(self) -> DataFrame:
-        return self.store.read(DAILY)
+        return read_mart(self.store, DAILY)
 
     def hourly(self) -> DataFrame:
-        return self.store.read(HOURLY)
+        return read_mart(self.store, HOURLY)
 
     # -- names for SQL -----------------------------------------------------------
     def publish_names(self) -> dict[str, tuple[str, DataFrame]]:
         """Give SQL users the stored tables by name, beside the staged views; returns what the names hold.
 
-        Tables are external: a name points at the stored files and dropping it leaves
-        them.  Publish again after a refresh.  A managed table of the same name is never replaced.
+        Tables are external copies with their own columns only, which merges leave alone; dropping a name leaves
+        its files.  Publish again after a refresh.  A managed table of the same name is never replaced.
         """
         catalog, found = self.spark.catalog, {}
         for view in (STAGED_TRIPS_VIEW, STAGED_ZONES_VIEW):
             found[view] = ("view", self.spark.table(self.view_prefix + view))
-        paths = {name: self.store.current_path(name) for name in (DIM, DAILY, HOURLY)}
-        for name, path in (paths | {FACT: self.fact_snapshot()}).items():
+        for name, table in {DIM: self.dim(), FACT: self.fact(), DAILY: self.daily(), HOURLY: self.hourly()}.items():
+            self.store.publish(table, f"named_{name}")
             if catalog.tableExists(name):
                 if catalog.getTable(name).tableType != "EXTERNAL":
                     raise ValueError(f"{name} is already the name of a table that this warehouse did not publish")
                 self.spark.sql(f"DROP TABLE {name}")
-            catalog.createTable(name, path, "parquet")
+            catalog.createTable(name, self.store.current_path(f"named_{name}"), "parquet")
             found[name] = ("table", self.spark.table(name))
         return found
 
-    def fact_snapshot(self) -> str:
-        """The folder of a copy of the fact with its own columns only, which merges leave alone."""
-        self.store.publish(self.fact(), FACT_SNAPSHOT)
-        return self.store.current_path(FACT_SNAPSHOT)
-
     # -- checks and summary ----------------------------------------------------
     def check_tables(self) -> dict[str, DataFrame]:
         return {

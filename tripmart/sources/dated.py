@@ -1,0 +1,49 @@
+"""Marts stored by pickup date, so that a refresh rewrites only the dates it touches."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmart.sources.store import TableStore
+
+DATE_KEY = "date_key"
+
+
+def _keyed(mart: DataFrame) -> DataFrame:
+    return mart.withColumn(DATE_KEY, F.col("pickup_date").cast("string")).hint("rebalance", DATE_KEY)
+
+
+def publish_mart(store: TableStore, name: str, mart: DataFrame) -> DataFrame:
+    """Replaces the whole mart by a new version with one folder for each pickup date."""
+    store.publish(_keyed(mart), name, partition_by=(DATE_KEY,))
+    return read_mart(store, name)
+
+
+def read_mart(store: TableStore, name: str) -> DataFrame:
+    return store.read(name).where("trip_count > 0").drop(DATE_KEY)
+
+
+def touched_dates(rows: DataFrame) -> list[dt.date]:
+    """The pickup dates in ``rows``: as few as the days that a load spans."""
+    return sorted(r[0] for r in rows.select("pickup_date").where("pickup_date is not null").distinct().collect())
+
+
+def refresh_mart(store: TableStore, name: str, build: Callable[[DataFrame], DataFrame], fact: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Rebuilds the mart's rows of ``dates`` from the fact; files of other dates stay as they are.
+
+    The dates filter the fact's scan.  Each date also gets a row without trips, which readers
+    pass over, so that a date whose last trip moved away is replaced too.  A refresh that
+    fails half way is repeated with the same dates.
+    """
+    if not dates:
+        return read_mart(store, name)
+    fresh = build(fact.where(F.col("pickup_date").isin(list(dates))))
+    empty = fact.sparkSession.createDataFrame([(d, 0) for d in dates], "pickup_date date, trip_count bigint")
+    rows = _keyed(fresh.unionByName(empty, allowMissingColumns=True))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(DATE_KEY).parquet(store.current_path(name))
+    return read_mart(store, name)

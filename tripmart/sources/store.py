@@ -118,10 +118,11 @@ class TableStore:
             out.write(bytearray(version.encode("utf-8")))
         finally:
             out.close()
-        pointer = self._pointer(name)
-        # HDFS rename does not replace; the pointer is removed just before, so a
-        # reader between the two calls sees the table as briefly unpublished.
-        if not self._fs.rename(tmp, pointer):
-            self._fs.delete(pointer, False)
-            if not self._fs.rename(tmp, pointer):
-                raise OSError(f"could not publish {name} version {version}")
+        # The two-argument rename of FileContext replaces the old pointer in one step.
+        jvm = self.spark.sparkContext._jvm
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            self._fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration()
+        )
+        options = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        files.rename(self._fs.makeQualified(tmp), self._fs.makeQualified(self._pointer(name)), options)

@@ -22,6 +22,7 @@ from tripmart.operators.fact import fact_rows
 from tripmart.operators.marts import daily_revenue, hourly_zone_demand
 from tripmart.operators.merge import merge_newest
 from tripmart.operators.staging import rejected_typed, stage_typed, type_landed
+from tripmart.sources.dated import publish_mart, refresh_mart, touched_dates
 from tripmart.sources.landing import to_raw_variant
 from tripmart.sources.partitioned import PartitionedFact
 from tripmart.sources.store import TableStore
@@ -158,34 +159,32 @@ def mart_stream(
 ) -> StreamingQuery:
     """Keep the fact and the marts current, recomputing only the mart rows a batch touches.
 
-    A batch touches the pickup dates and hours of its new trip versions and of
+    A batch touches the pickup dates of its new trip versions and of
     the versions they replace.  Those keys are saved before the fact changes,
     so a replayed batch still refreshes the rows of replaced versions; then the
-    fact is merged and only the touched dates (daily) or hours (hourly) are
-    re-aggregated from it, other rows being carried over unchanged.
+    fact is merged and only the touched dates are re-aggregated from it and rewritten.
     """
     typed = _typed_union(streams)
-    builders = {DAILY: (daily_revenue, "pickup_date"), HOURLY: (hourly_zone_demand, "pickup_hour")}
+    builders = {DAILY: daily_revenue, HOURLY: hourly_zone_demand}
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch_fact = fact_rows(stage_typed(batch), dim).persist()
-        keys = batch_fact.select("pickup_date", "pickup_hour")
+        keys = batch_fact.select("pickup_date")
         if fact.exists():
             nearby = fact.read_months(fact.months(batch_fact))
             replaced = nearby.join(batch_fact.select("trip_id"), "trip_id", "left_semi")
-            keys = keys.unionByName(replaced.select("pickup_date", "pickup_hour"))
+            keys = keys.unionByName(replaced.select("pickup_date"))
         pending_name = f"{PENDING}_{batch_id}"
         if store.exists(pending_name):
             keys = keys.unionByName(store.read(pending_name))
         keys = store.publish(keys.distinct(), pending_name)
         merged = _merge_batch_into_fact(fact, batch_fact)
+        days = touched_dates(keys)
         for name in marts:
-            build, key = builders[name]
-            touched = keys.select(key).distinct()
-            fresh = build(merged.join(touched, key, "left_semi"))
             if store.exists(name):
-                fresh = store.read(name).join(touched, key, "left_anti").unionByName(fresh)
-            store.publish(fresh, name)
+                refresh_mart(store, name, builders[name], merged, days)
+            else:
+                publish_mart(store, name, builders[name](merged))
         batch_fact.unpersist()
 
     writer = typed.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
@@ -208,10 +207,12 @@ def file_stats_stream(
     keys = ["source_file", "loaded_at"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch = changed = batch.persist()  # read twice, and its state must be updated once
         if store.exists(FILE_STATS):
             kept = store.read(FILE_STATS).join(batch.select(*keys), keys, "left_anti")
             batch = kept.unionByName(batch)
         store.publish(batch, FILE_STATS)
+        changed.unpersist()
 
     writer = stats.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

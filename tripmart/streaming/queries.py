@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.operators.staging import dim_zones, stage_zones
 from tripmart.schemas import RAW_SCHEMA
 from tripmart.session import fresh_dir
+from tripmart.sources.dated import read_mart
 from tripmart.sources.inputs import TRIP_TABLES, read_landed, table_path
 from tripmart.sources.partitioned import PartitionedFact
 from tripmart.sources.store import TableStore
@@ -59,7 +60,7 @@ def stream_hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
     fact = PartitionedFact(spark, f"{run}/fact")
     q = jobs.mart_stream(landed_streams(spark, folder), _dim(spark, folder), fact, store, f"{run}/checkpoint", (jobs.HOURLY,))
     q.awaitTermination()
-    return store.read(jobs.HOURLY)
+    return read_mart(store, jobs.HOURLY)
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +69,7 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     fact = PartitionedFact(spark, f"{run}/fact")
     q = jobs.mart_stream(landed_streams(spark, folder), _dim(spark, folder), fact, store, f"{run}/checkpoint", (jobs.DAILY,))
     q.awaitTermination()
-    return store.read(jobs.DAILY)
+    return read_mart(store, jobs.DAILY)
 
 
 def stream_file_load_summary(spark: SparkSession, folder: str) -> DataFrame:
