@@ -29,13 +29,13 @@ def test_word_by_word_gives_the_ids_of_whole_texts(name):
     full, encoder = Tokenizer.from_file(file(name)), WordEncoder(file(name), held=40)
     pieces = st.sampled_from(
         [" ", " ", " ", "\n", "\t", " ", "a", "Be", "é", "́", "'s", "'", ".", ",", "7", "<|endoftext|>", "ß", "漢"]
-        + ["İ", "€", "²", "S", "\x1c", "\xa0", "\u3000"]
+        + ["İ", "€", "²", "S", "É", "ǅ", "Ⱥ", "ŉ", "Å", "×", "\x1c", "\xa0", "\u3000"]
     )
 
     @settings(max_examples=400, deadline=None)
     @given(st.lists(st.lists(pieces, max_size=14).map("".join), max_size=4))
     def check(texts):
-        assert encoder.encode(texts) == [array("I", full.encode(t, add_special_tokens=False).ids).tobytes() for t in texts]
+        assert [encoder.encode(t) for t in texts] == [array("I", full.encode(t, add_special_tokens=False).ids).tobytes() for t in texts]
 
     check()
 

@@ -105,7 +105,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: i
         for whole in batches:
             for low in range(0, len(whole), 250):
                 batch = whole.slice(low, 250)
-                for doc, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(batch["text"].to_pylist())):
+                for doc, ids in zip(batch["doc_id"].to_pylist(), map(encoder(tokenizer).encode, batch["text"].to_pylist())):
                     rows += packer.add(doc, ids + end)
                 if rows:
                     yield table()

@@ -122,7 +122,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         for whole in batches:
             for low in range(0, len(whole), 250):
                 batch = whole.slice(low, 250)
-                for doc, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(batch["text"].to_pylist())):
+                for doc, ids in zip(batch["doc_id"].to_pylist(), map(encoder(tokenizer).encode, batch["text"].to_pylist())):
                     names.append(doc)
                     held.append(ids + end)
                     size += len(ids) // 4 + 1

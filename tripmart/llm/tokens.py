@@ -1,12 +1,12 @@
-"""Token ids of whole texts, each distinct word encoded once per worker."""
+"""Token ids of whole texts, with the ids of recurring words kept in each worker."""
 
 from __future__ import annotations
 
 import json
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 from tokenizers import Tokenizer
 
@@ -14,11 +14,19 @@ from tokenizers import Tokenizer
 _LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_LATIN = r"0-9A-Za-zÀ-ÖØ-öø-įı-ɏ"  # without İ, whose lower case ends in a combining dot
+_LETTERS = r"A-Za-zÀ-ÖØ-öø-įı-ɏ"  # without İ, whose lower case ends in a combining dot
+_LATIN = "0-9" + _LETTERS
 _MARKS = r"!-/:-@\[-`{-~"
 # White space and what follows it, up to the next white space or the next ASCII mark after a Latin letter or digit.
 _PIECES = re.compile(rf"[{_SPACE}]*[^{_SPACE}{_LATIN}]*[{_LATIN}]*(?:[^{_SPACE}{_LATIN}{_MARKS}][^{_SPACE}{_LATIN}]*[{_LATIN}]*)*")
 
+# Pieces that are one pre-token for every tokenizer that pieces suit.
+_WORD = re.compile(rf" ?[{_LETTERS}]+")
+
+# Byte-level models read printable bytes as Latin-1 characters and the others, in order, as those from U+0100 on.
+_UNPRINTED = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or 174 <= byte)]
+_BYTE_LEVEL = {byte: 256 + place for place, byte in enumerate(_UNPRINTED)}
+
 
 def _splits(parts: dict) -> bool:
     """Whether no token of this tokenizer reaches over the ends of pieces."""
@@ -27,56 +35,74 @@ def _splits(parts: dict) -> bool:
         return False
     if before.get("type") == "ByteLevel":
         return before["use_regex"] and not before["add_prefix_space"] and not folded
-    step = before.get("pretokenizers", [{}])[0]
+    step, *after = before.get("pretokenizers", [{}])
     folds = {x["type"] for x in (folded or {}).get("normalizers", [])}
+    if [(x["type"], x["add_prefix_space"], x["use_regex"]) for x in after] != [("ByteLevel", False, False)]:
+        return False
     return step.get("pattern") == {"Regex": _LETTER_RUNS} and step["invert"] and folds <= {"NFC", "Replace", "Lowercase"}
 
 
+class _Recurring(dict):
+    """Ids by string, found when first asked for.
+
+    At ``held`` strings a new generation begins; what is not asked for again during it is forgotten.
+    Long strings are never kept, which bounds the memory.
+    """
+
+    def __init__(self, find: Callable[[str], bytes], held: int):
+        self._find, self._held = find, held
+        self._before: dict[str, bytes] = {}
+
+    def __missing__(self, string: str) -> bytes:
+        if len(self) >= self._held:
+            self._before = dict(self)
+            self.clear()
+        ids = self._before.get(string)
+        if ids is None:
+            ids = self._find(string)
+        if len(string) <= 64:
+            self[string] = ids
+        return ids
+
+
 class WordEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, the same ids as encoding each text as a whole.
 
-    A text's ids are those of its pieces in turn.  Ids of up to ``held`` distinct pieces
-    are kept from text to text; when they are full, those met only once go first.  Texts that
-    spell out a special token, and all texts of tokenizers of another build, are encoded as a whole.
+    A text's ids are those of its pieces in turn.  Ids of recurring pieces are kept
+    from text to text, at most twice ``held`` of them.  Texts that spell out a special
+    token, and all texts of tokenizers of another build, are encoded as a whole.
     """
 
-    def __init__(self, path: str, held: int = 400_000):
+    def __init__(self, path: str, held: int = 250_000):
         self._tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             parts = json.load(file)
         self._split = _splits(parts)
         self._special = [x["content"] for x in parts["added_tokens"]]
-        self._held = held
-        self._ids: dict[str, bytes] = {}
-        self._again: set[str] = set()
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def _learn(self, pieces: set[str]) -> None:
-        new = pieces - self._ids.keys()
-        known = pieces - new
-        self._again |= known
-        if len(self._ids) + len(new) > self._held:
-            kept = self._again if len(self._again) + len(new) <= self._held * 3 // 4 else known
-            self._ids = {x: self._ids[x] for x in kept}
-            self._again = set()
-        missing = list(new)
-        self._ids.update(zip(missing, self._whole(missing)))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; a null counts as empty."""
-        texts = [text or "" for text in texts]
-        if not self._split:
-            return self._whole(texts)
-        pieces = [None if any(x in text for x in self._special) else _PIECES.findall(text) for text in texts]
-        distinct = set(chain.from_iterable(filter(None, pieces)))
-        if len(distinct) > self._held:
-            return self._whole(texts)
-        self._learn(distinct)
-        ids = self._ids.__getitem__
-        return [self._whole([text])[0] if x is None else b"".join(map(ids, x)) for text, x in zip(texts, pieces)]
+        self._model = self._tokenizer.model
+        self._spaces = (parts["pre_tokenizer"] or {}).get("type") == "ByteLevel"  # else words lose their space
+        self._lower = '"Lowercase"' in json.dumps(parts["normalizer"])
+        self._pieces = _Recurring(self._piece, held)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        if not _WORD.fullmatch(piece):
+            return self._whole(piece)
+        if not self._spaces:
+            piece = piece.lstrip(" ")
+        if self._lower:
+            piece = piece.lower()
+        found = self._model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_LEVEL))
+        return array("I", [x.id for x in found]).tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text; a null counts as empty."""
+        text = text or ""
+        if not self._split or any(x in text for x in self._special):
+            return self._whole(text)
+        return b"".join(map(self._pieces.__getitem__, _PIECES.findall(text)))
 
 
 @lru_cache(maxsize=2)
