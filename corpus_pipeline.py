@@ -23,8 +23,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps texts of any language; null texts and texts without a letter have none and go."""
-    return docs.where(queries.language_model(docs).predict(F.col("text"))["lang"] != UNKNOWN)
+    """Keeps texts of any language; null texts and texts without a letter have none and go.
+
+    Without examples to learn languages from, every text with a letter stays.
+    """
+    model = queries.language_model(docs)
+    if not model.groups:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(model.predict(F.col("text"))["lang"] != UNKNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.ngrams import NgramSpace, SparseRows, fit_linear
-from tripmart.llm.toxicity import sample_by_class
+from tripmart.llm.toxicity import examples
 
 #: Language families by language code; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -72,16 +72,14 @@ class LanguageModel:
         return lang, np.where(lettered, score, 0.0)
 
 
-def fit_languages(docs: DataFrame, per_language: int = 1_500, longest: int = 30_000) -> LanguageModel:
-    """Learns every non-null ``lang`` of ``docs`` from at most ``per_language`` texts of up to ``longest`` bytes.
+def fit_languages(docs: DataFrame, per_language: int = 1_500, class_bytes: int = 15_000_000) -> LanguageModel:
+    """Learns every non-null ``lang`` of ``docs`` from about ``per_language`` texts of up to ``class_bytes`` together.
 
     Each duel is a linear support vector machine over the shares of a text's
     character n-grams.  Without examples every text is ``und``.
     """
     space = NgramSpace((2, 3, 4), 16)
-    chosen = sample_by_class(docs.select("doc_id", "lang").where(F.octet_length("text") <= longest), "lang", per_language)
-    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= longest)
-    found = texts.join(chosen, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text", "lang").toArrow()
+    found = examples(docs, docs.where("text is not null"), "lang", per_language, class_bytes)
     langs, bodies = np.array(found["lang"].to_pylist(), object), np.array(found["text"].to_pylist(), object)
     known = sorted(set(langs))
     families = sorted({FAMILIES.get(x, x) for x in known})

@@ -25,6 +25,27 @@ def sample_by_class(rows: DataFrame, label: str, per_class: int, parts: int = 32
     return saved(chosen.where(F.col("_rank") <= -(-per_class // parts)).drop("_rank"), "examples")
 
 
+def examples(docs: DataFrame, labelled: DataFrame, label: str, per_class: int, class_bytes: int) -> pa.Table:
+    """``text`` and ``label`` of about ``per_class`` labelled documents of each class, in an order without meaning.
+
+    Texts of any length are taken as long as a class's texts fit into ``class_bytes``
+    together; a class whose texts are all longer gives its shortest.
+    """
+    chosen = sample_by_class(labelled.select("doc_id", label), label, per_class)
+    texts = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
+    texts = saved(texts.withColumn("_key", F.xxhash64("doc_id", "text", label)), "example-texts")
+    sizes = texts.select("_key", label, F.octet_length("text").alias("size")).distinct().orderBy("_key").toArrow()
+    least = sizes.group_by(label).aggregate([("size", "min")])
+    room = {name: max(class_bytes, size) for name, size in zip(least[label].to_pylist(), least["size_min"].to_pylist())}
+    kept = []
+    for key, name, size in zip(*(sizes[column].to_pylist() for column in ("_key", label, "size"))):
+        if size <= room[name]:
+            room[name] -= size
+            kept.append((key,))
+    found = texts.join(docs.sparkSession.createDataFrame(kept, "_key bigint"), "_key", "left_semi").dropDuplicates(["_key"])
+    return found.orderBy(F.xxhash64("doc_id"), "doc_id", "text", label).select("text", label).toArrow()
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     space: NgramSpace
