@@ -6,7 +6,7 @@ and returns what it keeps with the columns of ``docs``; the last returns packed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import queries
@@ -33,20 +33,30 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return docs.where(model.predict(F.col("text"))["lang"] != UNKNOWN)
 
 
+def row_key() -> Column:
+    """A number for each distinct pair of id and text, as different texts may share an id."""
+    return F.xxhash64("doc_id", "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group; of rows with one id, one stays."""
-    groups = near_duplicates(docs, words=4, bits=4).groupBy("doc_id")
-    groups = saved(groups.agg(F.min("component_id").alias("first"), F.count("*").alias("rows")), "groups")
-    gone = saved(groups.where("first <> doc_id").select("doc_id"), "duplicates")
-    repeated = saved(groups.where("first = doc_id and rows > 1").select("doc_id"), "repeated")
-    once = docs.join(gone.union(repeated), "doc_id", "left_anti")
-    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    """Keeps one row of each group of near duplicates, one with the group's smallest id."""
+    keyed = docs.select(row_key().alias("doc_id"), F.col("doc_id").alias("given_id"), "text")
+    groups = near_duplicates(keyed, words=4, bits=4, also=["given_id"]).withColumnRenamed("doc_id", "_key")
+    groups = saved(groups.groupBy("_key", "given_id", "component_id").agg(F.count("*").alias("rows")), "groups")
+    first = groups.groupBy("component_id").agg(F.min_by("_key", F.struct("given_id", "_key")).alias("_key"))
+    first = saved(first.select("_key"), "first")
+    gone = saved(groups.join(first, "_key", "left_anti").select("_key"), "duplicates")
+    repeated = saved(groups.where("rows > 1").join(first, "_key", "left_semi").select("_key"), "repeated")
+    docs = docs.withColumn("_key", row_key())
+    once = docs.join(gone.union(repeated), "_key", "left_anti")
+    return once.unionByName(docs.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])).drop("_key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents that hold less than half of every benchmark item."""
-    found = contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
-    return docs.join(saved(found.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    found = contaminated(docs.select(row_key().alias("doc_id"), "text"), queries.read(spark, sf_dir, "benchmark"))
+    leaks = saved(found.select(F.col("doc_id").alias("_key")).distinct(), "leaks")
+    return docs.withColumn("_key", row_key()).join(leaks, "_key", "left_anti").drop("_key")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 import pytest
 
-from corpus_pipeline import drop_unknown_language
+from corpus_pipeline import drop_benchmark_leaks, drop_near_duplicates, drop_unknown_language
 from tests.llm.corpus import odd_texts, prose, table
 
 
@@ -12,3 +12,21 @@ def test_texts_with_a_letter_stay_whatever_there_is_to_learn_from(spark, scratch
     kept = drop_unknown_language(spark, docs, scratch_dir)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [5, 6, 6, 7, 8] + [i for i, _ in texts]
+
+
+def test_texts_that_share_an_id_are_near_duplicates_only_of_their_like(spark, scratch_dir):
+    copy, rest = prose(1, 200), [prose(i, 200) for i in range(2, 12)]
+    texts = [(1, copy), (7, copy), (7, copy), *((7, text) for text in rest), (7, rest[0]), (8, rest[1]), (9, rest[2])]
+    docs = table(spark, texts)
+    kept = drop_near_duplicates(spark, docs, scratch_dir)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, copy), *((7, text) for text in rest)])
+
+
+def test_only_the_leaked_text_of_a_shared_id_goes(spark, scratch_dir):
+    item = prose(50, 40)
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = table(spark, [(7, f"{prose(1, 90)} {item}"), (7, prose(2, 90)), (7, prose(2, 90)), (8, prose(3, 90))])
+    kept = drop_benchmark_leaks(spark, docs, scratch_dir)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(7, prose(2, 90)), (7, prose(2, 90)), (8, prose(3, 90))]

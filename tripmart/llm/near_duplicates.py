@@ -15,7 +15,7 @@ and never which links are found.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -187,19 +187,19 @@ def _by_place(place: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return place[order], leaf[order]
 
 
-def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4, also: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row of ``docs``.
 
     Documents link when their fingerprints differ in at most ``bits`` bits;
     ``component_id`` is the smallest ``doc_id`` reachable over links.  Null, empty and
     blank texts have fingerprint zero and link like any other.  Repeated rows come out
-    as often as they came in.  No document, no rows.
+    as often as they came in.  No document, no rows.  Columns named in ``also`` come along.
     """
-    found = saved(docs.select("doc_id", fingerprint(F.col("text"), words).alias("fingerprint")), "fingerprints")
+    found = saved(docs.select("doc_id", *also, fingerprint(F.col("text"), words).alias("fingerprint")), "fingerprints")
     prints = saved(found.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
     roots = components(link_fingerprints(prints, bits))
     classes = prints.join(roots, F.col("id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id")
     )
     hexed = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
-    return found.join(classes, "fingerprint").select("doc_id", hexed, "component_id")
+    return found.join(classes, "fingerprint").select("doc_id", hexed, "component_id", *also)
