@@ -24,6 +24,21 @@ def test_toxic_words_are_found_in_texts_not_learned_from(spark):
     assert docs.limit(0).select(model.score(F.col("text"))).count() == 0
 
 
+def test_long_toxic_texts_are_learned_from(spark):
+    texts, labels = [], []
+    for i in range(60):
+        words = prose(i, 8_000 if i % 3 == 0 else 60).split()
+        if i % 3 == 0:
+            words[3::25] = ["grumblefoo"] * len(words[3::25])  # stands for an insult, made up for the test
+        texts.append((i, " ".join(words)))
+        labels.append((i, int(i % 3 == 0)))
+    docs, marks = table(spark, texts), spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    for most in (1, 200_000, 30_000_000):
+        model = fit_toxicity(docs, marks.where("doc_id < 45"), class_bytes=most)
+        found = docs.where(model.score(F.col("text")) >= 0.5).select("doc_id").collect()
+        assert {r.doc_id for r in found} >= {i for i, toxic in labels if toxic}
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs = table(spark, odd_texts())
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))

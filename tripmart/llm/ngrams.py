@@ -98,7 +98,19 @@ class SparseRows:
             buckets.append(held)
             shares.append((times / max(times.sum(), 1)).astype(np.float32))
         starts = np.cumsum([len(b) for b in buckets])
-        return cls(np.concatenate(buckets), np.concatenate(shares), starts)
+        joined = np.concatenate(buckets)
+        buckets.clear()  # else both forms of both columns are held at once
+        return cls(joined, np.concatenate(shares), starts)
+
+    def totals(self, chosen: np.ndarray, buckets: int) -> np.ndarray:
+        """The sum of the chosen rows' shares in each bucket."""
+        total = np.zeros(buckets)
+        for low in range(0, len(chosen), 400):
+            part = chosen[low : low + 400]
+            own = slice(self.starts[low], self.starts[low + len(part)])
+            used = np.repeat(part, np.diff(self.starts[low : low + len(part) + 1]))
+            total += np.bincount(self.buckets[own], self.shares[own] * used, buckets)
+        return total
 
 
 def fit_linear(
@@ -121,7 +133,8 @@ def fit_linear(
         return np.zeros(len(scale)), 1.0 if len(positive) and positive.all() else -1.0
     target = np.where(positive, 1.0, -1.0)
     balance = np.where(positive, 0.5 / positive.mean(), 0.5 / (~positive).mean())
-    square = np.concatenate([[0.0], np.cumsum((rows.shares * scale[rows.buckets]) ** 2)])[-1]
+    parts = (slice(low, low + _STEP) for low in range(0, len(rows.shares), _STEP))
+    square = sum(float(((rows.shares[part] * scale[rows.buckets[part]]) ** 2).sum()) for part in parts)
     scale = scale / (np.sqrt(square / len(target)) + 1e-12)
     weights = np.zeros(len(scale) + 1)  # the bias is the last
     first, second, step = np.zeros_like(weights), np.zeros_like(weights), 0

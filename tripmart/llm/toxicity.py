@@ -64,23 +64,20 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, per_class: int = 4_000, longest: int = 30_000, smoothing: float = 1e-6
+    docs: DataFrame, labels: DataFrame, per_class: int = 4_000, class_bytes: int = 30_000_000, smoothing: float = 1e-6
 ) -> ToxicityModel:
-    """Learns from documents joined to ``labels`` (``doc_id``, ``toxic``), at most ``per_class`` of each class.
+    """Learns from documents joined to ``labels`` (``doc_id``, ``toxic``), about ``per_class`` of each class.
 
     The log-count ratio of a bucket compares its share of the toxic texts' n-grams
-    with its share of the others'.  Texts over ``longest`` bytes are not learned from,
-    which bounds the sample's size; they are scored like any other.  Null labels are
-    left out; without toxic examples no text reaches 0.5.
+    with its share of the others'.  The texts learned from have up to ``class_bytes``
+    together in each class, whatever the length of one.  Null labels are left out;
+    without toxic examples no text reaches 0.5.
     """
     space = NgramSpace((5,), 18)
-    chosen = sample_by_class(labels.select("doc_id", "toxic"), "toxic", per_class)
-    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= longest)
-    found = texts.join(chosen, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text", "toxic").toArrow()
+    found = examples(docs, labels, "toxic", per_class, class_bytes)
     toxic = found["toxic"].to_numpy() == 1
     rows = SparseRows.of(found["text"].to_pylist(), space)
-    owner = np.repeat(toxic, np.diff(rows.starts))
-    shares = [np.bincount(rows.buckets[side], rows.shares[side], 1 << space.bits) for side in (owner, ~owner)]
+    shares = [rows.totals(side, 1 << space.bits) for side in (toxic, ~toxic)]
     toxic_share, clean_share = (x / max(x.sum(), 1e-12) + smoothing for x in shares)
     weights, bias = fit_linear(rows, toxic, np.log(toxic_share / clean_share), hinge=False, passes=15)
     return ToxicityModel(space, weights.astype(np.float32)[:, None], bias)
