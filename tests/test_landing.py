@@ -2,8 +2,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from tripmart.operators.staging import type_trips
+from tripmart.sources import landing
 from tripmart.sources.landing import load_report, read_trip_files, scan_trip_files
 from tripmart.sources.zones import load_zone_seed
 
@@ -89,3 +92,21 @@ def test_damaged_files_land_no_row_and_empty_ones_count_as_loaded(spark, scratch
     report = {r.source_file[-12:-8]: (r.loaded, r.rows_loaded) for r in load_report(scan).collect()}
     assert report == {"good": (True, 4000), "hurt": (False, 0), "none": (True, 0)}
     assert scan.raw.count() == 4000
+
+
+def test_good_files_land_though_a_first_read_ended_early(spark, scratch_dir, monkeypatch):
+    _landing(scratch_dir)
+    footer_rows = landing.footer_rows
+    # one row more than can be read, as after a read error that has passed
+    monkeypatch.setattr(landing, "footer_rows", lambda *given: footer_rows(*given).withColumn("rows", F.col("rows") + 1))
+    scan = scan_trip_files(spark, scratch_dir)
+    assert [f.relative for f in scan.unreadable] == ["yellow/2024-02/yellow_tripdata_2024-02_bad.parquet"]
+    assert scan.raw.count() == 8
+
+
+def test_errors_that_are_not_damage_are_raised(spark, scratch_dir):
+    _landing(scratch_dir)
+    files = landing.list_trip_files(spark, os.path.join(scratch_dir, "yellow/2024-01/v2"))
+    other = spark.createDataFrame([], "VendorID string").schema  # the file holds numbers
+    with pytest.raises(Exception, match="MISMATCH"):
+        landing._damaged(spark, os.path.join(scratch_dir, "yellow/2024-01/v2"), other, files)

@@ -183,15 +183,47 @@ def footer_rows(spark: SparkSession, root: str, files: Sequence[TripFile]) -> Da
     return rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
 
 
+# What Spark, Parquet or a codec say of pages whose bytes can't be decoded.
+_NOT_DECODED = (
+    *_NOT_PARQUET, "could not read page", "ecompress", "ParquetDecodingException", "IllegalArgumentException",
+    "IndexOutOfBoundsException", "NegativeArraySizeException", "java.nio.Buffer", "EOFException",
+)
+
+
+def _decoded_rows(schema: T.StructType) -> Column:
+    """The number of rows, in a form that needs every column's values."""
+    return F.sum(F.xxhash64(*(F.col(f"`{c}`") for c in schema.names)).bitwiseAND(0) + 1)
+
+
+def _decodes(spark: SparkSession, schema: T.StructType, path: str, tries: int = 3) -> bool:
+    """Whether the whole file can be read in one of a few tries; errors that don't come from its content are raised."""
+    reader = spark.read.schema(schema).option("ignoreCorruptFiles", "false")
+    for left in reversed(range(tries)):
+        try:
+            reader.parquet(path).agg(_decoded_rows(schema)).collect()
+            return True
+        except Exception as error:
+            said = [line for line in str(error).splitlines() if not line.lstrip().startswith("at ")]
+            if not left and not any(sign in line for sign in _NOT_DECODED for line in said):
+                raise
+    return False
+
+
 def _damaged(spark: SparkSession, root: str, schema: T.StructType, files: Sequence[TripFile]) -> set[str]:
-    """Files with fewer readable rows than their footer names, found by decoding every column."""
+    """Files whose content can't be decoded.
+
+    One pass over all files finds those with fewer readable rows than their footer
+    names.  A passing read error looks the same there, so each of them is read again alone.
+    """
     reader = spark.read.schema(schema).option("ignoreCorruptFiles", "true")
     whole = with_lineage(reader.parquet(*[f.path for f in files]), root)
-    # one for each row, in a form that needs every column's values
-    one = F.xxhash64(*(F.col(f"`{c}`") for c in schema.names)).bitwiseAND(0) + 1
-    decoded = F.sum(one).alias("decoded")
+    decoded = _decoded_rows(schema).alias("decoded")
     found = footer_rows(spark, root, files).join(whole.groupBy("source_file").agg(decoded), "source_file", "left")
-    return {r[0] for r in found.where(F.coalesce("decoded", F.lit(0)) < F.col("rows")).select("source_file").collect()}
+    short = {r[0] for r in found.where(F.coalesce("decoded", F.lit(0)) < F.col("rows")).select("source_file").collect()}
+    suspects = [f for f in files if f.relative in short]
+    with ThreadPoolExecutor(max_workers=SCHEMA_PROBE_THREADS) as pool:
+        whole = list(pool.map(lambda f: _decodes(spark, schema, f.path), suspects))
+    return {f.relative for f, good in zip(suspects, whole) if not good}
 
 
 def read_trip_files(
@@ -207,8 +239,8 @@ def read_trip_files(
     explicit schema (so inference never trips over a bad file) and tagged with
     lineage.  The plan grows with the number of layouts, not the number of
     files.  Returns the frames, every listed file, and the files that are damaged:
-    those whose footer can't be read, and those with fewer readable rows than
-    their footer names.  None of a damaged file's rows are in the frames, which
+    those whose footer can't be read, and those whose rows can't all be
+    decoded.  None of a damaged file's rows are in the frames, which
     costs one more pass over the files; a read error after that fails the job.
     """
     files = list_trip_files(spark, root, months)
