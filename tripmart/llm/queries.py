@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import chat, decontamination, language, near_duplicates, packing, search, shards, token_counts, token_files, toxicity
+from tripmart.llm import chat, decontamination, fill_middle, language, near_duplicates, packing, search, shards, token_counts, token_files, toxicity
 from tripmart.llm.tables import saved
 from tripmart.session import fresh_dir
 
@@ -118,3 +118,11 @@ def written_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     size = (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens")
     found = saved(tokens.select("file", "position", "doc_id", size, F.crc32("tokens").alias("ids_crc32")), "token-index")
     return token_files.with_start(found).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its form, cuts and checksums of the example and of the text found again from it."""
+    made = fill_middle.fill_in_middle(read(spark, folder, "documents"))
+    text = fill_middle.restored(F.col("output"), F.col("form"))
+    digests = [F.sha2(x.cast("binary"), 256).alias(name) for x, name in ((F.col("output"), "output_sha256"), (text, "restored_sha256"))]
+    return made.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
