@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import chat, decontamination, fill_middle, language, near_duplicates, packing, search, shards, token_counts, token_files, toxicity
+from tripmart.llm import chat, decontamination, fill_middle, language, near_duplicates, packing, repeats, search, shards, token_counts, token_files, toxicity
 from tripmart.llm.tables import saved
 from tripmart.session import fresh_dir
 
@@ -126,3 +126,9 @@ def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
     text = fill_middle.restored(F.col("output"), F.col("form"))
     digests = [F.sha2(x.cast("binary"), 256).alias(name) for x, name in ((F.col("output"), "output_sha256"), (text, "restored_sha256"))]
     return made.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that occur more than once: word counts and a checksum of the rest."""
+    kept = repeats.without_repeats(read(spark, folder, "documents"), size=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
