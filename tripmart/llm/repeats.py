@@ -87,8 +87,8 @@ def window_runs(words: np.ndarray, ends: np.ndarray, size: int) -> dict[str, np.
 
 
 def _occurring_again(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key another row has too."""
-    again = rows.groupBy(key).agg(F.count("*").alias("_times")).where("_times > 1").select(key)
+    """The rows whose key another row has too.  The keys are written first, so that Spark can split a frequent one in the join."""
+    again = saved(rows.groupBy(key).agg(F.count("*").alias("_times")).where("_times > 1").select(key), f"keys-{key}")
     return saved(rows.join(again, key, "left_semi"), f"repeated-{key}")
 
 
