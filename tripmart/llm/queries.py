@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import chat, decontamination, fill_middle, language, near_duplicates, packing, repeats, search, shards, token_counts, token_files, toxicity
+from tripmart.llm import (
+    alignment, chat, decontamination, fill_middle, language, near_duplicates, packing, repeats, search, shards, token_counts, token_files, toxicity
+)
 from tripmart.llm.tables import saved
 from tripmart.session import fresh_dir
 
@@ -132,3 +134,12 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 35 words or more that occur more than once: word counts and a checksum of the rest."""
     kept = repeats.without_repeats(read(spark, folder, "documents"), size=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's byte-level and SentencePiece tokens aligned: counts, a checksum of the groups, and how common its links are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align_tokens(read(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256)).alias("groups_sha256")
+    scored = alignment.with_link_scores(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

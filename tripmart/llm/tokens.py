@@ -25,7 +25,7 @@ _WORD = re.compile(rf" ?[{_LETTERS}]+")
 
 # Byte-level models read printable bytes as Latin-1 characters and the others, in order, as those from U+0100 on.
 _UNPRINTED = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or 174 <= byte)]
-_BYTE_LEVEL = {byte: 256 + place for place, byte in enumerate(_UNPRINTED)}
+BYTE_LEVEL = {byte: 256 + place for place, byte in enumerate(_UNPRINTED)}
 
 
 def _splits(parts: dict) -> bool:
@@ -70,15 +70,17 @@ class WordEncoder:
 
     A text's ids are those of its pieces in turn.  Ids of recurring pieces are kept
     from text to text, at most twice ``held`` of them.  Texts that spell out a special
-    token, and all texts of tokenizers of another build, are encoded as a whole.
+    token, and all texts of tokenizers of another build, are encoded as a whole.  With
+    ``ordinary`` the strings of special tokens are text like any other.
     """
 
-    def __init__(self, path: str, held: int = 250_000):
+    def __init__(self, path: str, held: int = 250_000, ordinary: bool = False):
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = ordinary
         with open(path, encoding="utf-8") as file:
             parts = json.load(file)
         self._split = _splits(parts)
-        self._special = [x["content"] for x in parts["added_tokens"]]
+        self._special = [] if ordinary else [x["content"] for x in parts["added_tokens"]]
         self._model = self._tokenizer.model
         self._spaces = (parts["pre_tokenizer"] or {}).get("type") == "ByteLevel"  # else words lose their space
         self._lower = '"Lowercase"' in json.dumps(parts["normalizer"])
@@ -94,7 +96,7 @@ class WordEncoder:
             piece = piece.lstrip(" ")
         if self._lower:
             piece = piece.lower()
-        found = self._model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_LEVEL))
+        found = self._model.tokenize(piece.encode().decode("latin-1").translate(BYTE_LEVEL))
         return array("I", [x.id for x in found]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
