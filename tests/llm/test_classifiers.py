@@ -39,6 +39,16 @@ def test_long_toxic_texts_are_learned_from(spark):
         assert {r.doc_id for r in found} >= {i for i, toxic in labels if toxic}
 
 
+def test_what_is_not_known_is_not_toxic(spark):
+    """Short toxic texts and clean ones full of rare words: the bias alone would tell the classes apart."""
+    texts = [(i, "grumblefoo " * (1 + i % 3) if i % 2 else prose(i, 60)) for i in range(200)]  # an insult made up for the test
+    marks = spark.createDataFrame([(i, i % 2) for i, _ in texts], "doc_id bigint, toxic int")
+    strange = [(300, "今天天气很好，我们去公园散步吧。"), (301, "Сегодня хорошая погода"), (302, "ok"), (303, "hello"), (304, "7"), (305, "grumblefoo " * 9)]
+    model = fit_toxicity(table(spark, texts), marks)
+    docs = table(spark, odd_texts() + strange)
+    assert [r.doc_id for r in docs.where(model.score(F.col("text")) >= 0.5).collect()] == [305]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs = table(spark, odd_texts())
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))

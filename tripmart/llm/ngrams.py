@@ -121,16 +121,18 @@ def fit_linear(
     passes: int = 20,
     batch: int = 400,
     decay: float = 1e-6,
+    most_bias: float = np.inf,
 ) -> tuple[np.ndarray, float]:
     """Weights by bucket and a bias that separate the positive rows from the rest.
 
     Minimises squared hinge loss (a linear support vector machine) or logistic
     loss, both classes weighing the same, by steps over small batches with
     per-feature step sizes.  ``scale`` multiplies each bucket's share.  Rows of one
-    class only give zero weights and a bias of that class's sign.
+    class only give zero weights and a bias of that class's sign.  The bias never exceeds
+    ``most_bias``: below zero, a row without known features isn't positive.
     """
     if positive.all() or not positive.any():
-        return np.zeros(len(scale)), 1.0 if len(positive) and positive.all() else -1.0
+        return np.zeros(len(scale)), min(most_bias, 1.0 if len(positive) and positive.all() else -1.0)
     target = np.where(positive, 1.0, -1.0)
     balance = np.where(positive, 0.5 / positive.mean(), 0.5 / (~positive).mean())
     parts = (slice(low, low + _STEP) for low in range(0, len(rows.shares), _STEP))
@@ -138,7 +140,7 @@ def fit_linear(
     scale = scale / (np.sqrt(square / len(target)) + 1e-12)
     weights = np.zeros(len(scale) + 1)  # the bias is the last
     first, second, step = np.zeros_like(weights), np.zeros_like(weights), 0
-    for _ in range(passes):
+    for done in range(passes):
         for low in range(0, len(target), batch):
             step, high = step + 1, min(low + batch, len(target))
             own = slice(rows.starts[low], rows.starts[high])
@@ -150,4 +152,6 @@ def fit_linear(
             gradient = np.append(np.bincount(buckets, values * slope[owner], len(scale)), slope.sum()) + decay * weights
             first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
             weights -= 0.1 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+            if 2 * done >= passes:  # held back from the start, the weights settle on fewer features
+                weights[-1] = min(weights[-1], most_bias)
     return weights[:-1] * scale, float(weights[-1])

@@ -53,7 +53,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column) -> Column:
-        """Between 0 and 1, at least 0.5 for toxic texts.  Null and empty texts get the score of the bias alone."""
+        """Between 0 and 1, at least 0.5 for toxic texts.
+
+        Null, empty and very short texts get the score of the bias alone, which is under 0.35.
+        """
         space, weights, bias = self.space, self.weights, self.bias
 
         def of(texts: pa.Array) -> pa.Array:
@@ -70,8 +73,10 @@ def fit_toxicity(
 
     The log-count ratio of a bucket compares its share of the toxic texts' n-grams
     with its share of the others'.  The texts learned from have up to ``class_bytes``
-    together in each class, whatever the length of one.  Null labels are left out;
-    without toxic examples no text reaches 0.5.
+    together in each class, whatever the length of one.  Null labels are left out, and
+    repeated rows are learned once.  The bias stays under -0.7, so that only what was
+    found in toxic texts makes a text toxic; without toxic or without other examples
+    no text reaches 0.5.
     """
     space = NgramSpace((5,), 18)
     found = examples(docs, labels, "toxic", per_class, class_bytes)
@@ -79,5 +84,5 @@ def fit_toxicity(
     rows = SparseRows.of(found["text"].to_pylist(), space)
     shares = [rows.totals(side, 1 << space.bits) for side in (toxic, ~toxic)]
     toxic_share, clean_share = (x / max(x.sum(), 1e-12) + smoothing for x in shares)
-    weights, bias = fit_linear(rows, toxic, np.log(toxic_share / clean_share), hinge=False, passes=15)
+    weights, bias = fit_linear(rows, toxic, np.log(toxic_share / clean_share), hinge=False, passes=15, most_bias=-0.7)
     return ToxicityModel(space, weights.astype(np.float32)[:, None], bias)
