@@ -1,4 +1,7 @@
+from itertools import product
+
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -6,22 +9,17 @@ from tests.llm.corpus import odd_texts, prose, table
 from tripmart.llm.decontamination import contaminated, tiles
 
 
-def plain_tiles(item, text, least):
-    """Lengths of the tiles, from all pairs of places."""
-    used_item, used_text, lengths = set(), set(), []
-    while True:
-        best = (0, 0, 0)
-        for a in range(len(item)):
-            for b in range(len(text)):
-                n = 0
-                while a + n < len(item) and b + n < len(text) and item[a + n] == text[b + n] and a + n not in used_item and b + n not in used_text:
-                    n += 1
-                best = max(best, (n, -a, -b))
-        if best[0] < least:
-            return lengths
-        lengths.append(best[0])
-        used_item |= set(range(-best[1], -best[1] + best[0]))
-        used_text |= set(range(-best[2], -best[2] + best[0]))
+def plain_coverage(item, text, least):
+    """Words under tiles: runs from the longest length down, each from left to right, marked wherever nothing is marked yet."""
+    used_item, used_text = set(), set()
+    for n in range(min(len(item), len(text)), least - 1, -1):
+        for a in range(len(item) - n + 1):
+            for b in range(len(text) - n + 1):
+                own, other = set(range(a, a + n)), set(range(b, b + n))
+                if item[a : a + n] == text[b : b + n] and not own & used_item and not other & used_text:
+                    used_item |= own
+                    used_text |= other
+    return len(used_item)
 
 
 @settings(deadline=None)
@@ -31,12 +29,11 @@ def test_tiles_equal_brute_force(item, text, least):
     found = tiles(a, b, least)
     assert all(item[i : i + n] == text[j : j + n] for i, j, n in found)
     assert len({i + k for i, _, n in found for k in range(n)}) == len({j + k for _, j, n in found for k in range(n)}) == sum(n for *_, n in found)
-    expected = plain_tiles(item, text, least)
-    assert [n for *_, n in found][:1] == expected[:1]
+    assert sum(n for *_, n in found) == plain_coverage(item, text, least)
 
 
 def test_passages_in_any_order_are_found(spark):
-    items = [(i, prose(1000 + i, 40)) for i in range(30)] + [(50, None), (51, ""), (52, "too short"), (3, prose(1003, 40))]
+    items = [(i, prose(1000 + i, 40)) for i in range(30)] + [(50, None), (51, ""), (52, "three short words"), (3, prose(1003, 40))]
     words = items[3][1].split()
     third = [" ".join(words[i : i + 14]) for i in (0, 14, 28)]
     texts = odd_texts() + [
@@ -51,6 +48,32 @@ def test_passages_in_any_order_are_found(spark):
     assert all(r.coverage == 1.0 and r.item_words == r.covered == 40 for r in found)
 
 
+def test_items_of_every_script_and_length_are_found(spark):
+    chinese = "一个农夫有十七只羊，除了九只以外都死了，还剩几只？"
+    items = [(1, chinese), (2, "capital of Peru"), (3, prose(60, 20)), (4, "Ünïcode ÉTÉ Straße")]
+    texts = [
+        (1, f"前面的话。{chinese}后面的话。"), (2, "The  capital\u00a0of\u2003Peru, is Lima"), (3, prose(60, 20).replace(" ", "\u00a0")), (4, "x ünïcode été straße."),
+        (5, "capital of Chile, Peru"), (6, "一个农夫没有羊"), (7, prose(61, 20)), (8, "Peru"), (9, None),
+    ]
+    found = contaminated(table(spark, texts), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 4, 1.0)]
+
+
+@pytest.mark.parametrize("coverage", [0.3, 0.5, 1.0])
+def test_no_match_is_lost_among_candidates(spark, coverage):
+    """Few different words, so that documents and items share many runs."""
+    items = [(i, prose(i, 1 + i, "ba ke")) for i in range(40)]
+    texts = [(100 + i, prose(200 + i, 3 * i, "ba ke")) for i in range(40)] + [(200 + i, " ".join(t.split()[i % 5 :])) for i, t in items]
+    found = contaminated(table(spark, texts), spark.createDataFrame(items, "item_id bigint, text string"), 3, coverage).collect()
+    expected = []
+    for (doc, text), (item, words) in product(texts, items):
+        own = words.split()
+        covered = plain_coverage(own, text.split(), min(3, len(own)))
+        if covered >= coverage * len(own):
+            expected.append((doc, item, covered))
+    assert sorted((r.doc_id, r.item_id, r.covered) for r in found) == sorted(expected)
+
+
 def test_nothing_to_find(spark):
     items = spark.createDataFrame([], "item_id bigint, text string")
     assert contaminated(table(spark, odd_texts()), items).count() == 0
