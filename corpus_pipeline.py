@@ -2,10 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before kept,
 and returns what it keeps with the columns of ``docs``; the last returns packed pieces.
+A column ``_key`` or ``_found`` of ``docs`` is not kept.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +25,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(model.score(F.col("text")) < 0.5)
 
 
-def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps texts of any language; null texts and texts without a letter have none and go.
+def keep_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None, least_score: float = 0.0
+) -> DataFrame:
+    """Keeps texts of the given languages (by default of any) that the model is sure enough of, and adds what it found.
 
-    Without examples to learn languages from, every text with a letter stays.
+    Later stages carry ``lang_pred`` and ``lang_score`` along.  Null texts and texts without
+    a letter have no language and go.  Without examples to learn languages from, every
+    text with a letter stays, with nulls in both columns, unless languages were asked for.
     """
     model = queries.language_model(docs)
     if not model.groups:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(model.predict(F.col("text"))["lang"] != UNKNOWN)
+        lettered = docs.where(F.col("text").rlike(r"\p{L}") & F.lit(languages is None))
+        return lettered.withColumns({"lang_pred": F.lit(None).cast("string"), "lang_score": F.lit(None).cast("double")})
+    found = docs.withColumn("_found", model.predict(F.col("text")))
+    kept = found.withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score")}).drop("_found")
+    wanted = F.col("lang_pred") != UNKNOWN if languages is None else F.col("lang_pred").isin(*languages)
+    return kept.where(wanted & (F.col("lang_score") >= least_score))
 
 
 def row_key() -> Column:
@@ -66,7 +77,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
-    ("language", drop_unknown_language),
+    ("language", keep_languages),
     ("near duplicates", drop_near_duplicates),
     ("benchmark leaks", drop_benchmark_leaks),
     ("packing", pack),
