@@ -102,26 +102,6 @@ def test_forecast_uses_only_earlier_weeks(spark):
     assert _sorted(found.where("actual_trips + forecast_trips > 0")) == [(20, ts("2024-03-18 10:00:00"), 1, 1.5)]
 
 
-def test_refresh_rewrites_only_touched_dates(spark, scratch_dir):
-    def day(row, d, **more):
-        return trip(row=row, pickup=f"2024-01-{d} 10:00:00", dropoff=f"2024-01-{d} 10:20:00", **more)
-
-    def files():
-        folder = wh.store.current_path(DAILY)
-        return {(d, f) for d in os.listdir(folder) if "=" in d for f in os.listdir(f"{folder}/{d}") if f.endswith(".parquet")}
-
-    wh = Warehouse(spark, scratch_dir)
-    wh.merge_fact(_fact(spark, [day(1, 15), day(2, 16), day(3, 17)]))
-    wh.rebuild_marts()
-    before = files()
-    wh.merge_fact(_fact(spark, [day(2, 17, loaded=LATE)]))  # the only trip of the 16th moves to the 17th
-    dates = spark.createDataFrame([(dt.date(2024, 1, 16),), (dt.date(2024, 1, 17),)], "pickup_date date")
-    daily, hourly = wh.refresh_marts_for_dates(dates)
-    assert _sorted(daily) == _sorted(daily_revenue(wh.fact())) and daily.count() == 2
-    assert _sorted(hourly) == _sorted(hourly_zone_demand(wh.fact()))
-    assert {d for d, _ in before & files()} == {"date_key=2024-01-15"}
-
-
 def test_names_answer_sql_and_follow_the_next_publish(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     for rows in ([trip(row=1)], [trip(row=1), trip(row=2)]):
@@ -130,6 +110,5 @@ def test_names_answer_sql_and_follow_the_next_publish(spark, scratch_dir):
         count = "SELECT count(*) FROM FCT_taxi_trips JOIN dim_zones ON pickup_location_id = location_id"
         assert spark.sql(count).first()[0] == len(rows)
         assert spark.sql("SELECT sum(trip_count) FROM mart_daily_revenue").first()[0] == len(rows)
-    assert "date_key" not in spark.table("agg_hourly_zone_demand").columns
     for name in ("dim_zones", "fct_taxi_trips", "mart_daily_revenue", "agg_hourly_zone_demand"):
         spark.sql(f"DROP TABLE {name}")

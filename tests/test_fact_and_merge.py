@@ -7,7 +7,6 @@ from tests.rows import landed, trip, zones
 from tripmart.operators.dedup import dedup_latest
 from tripmart.operators.fact import fact_rows
 from tripmart.operators.marts import daily_revenue, hourly_zone_demand
-from tripmart.sources.partitioned import PartitionedFact
 from tripmart.operators.merge import merge_newest, merge_upsert, sync_schema
 from tripmart.operators.staging import dim_zones, stage_landed, stage_zones
 from tripmart.plans.warehouse import Warehouse
@@ -108,26 +107,6 @@ def test_marts_sum_to_fact_and_ignore_partitioning(spark):
     assert before == after
 
 
-def test_interrupted_swap_is_finished_on_next_read(spark, scratch_dir):
-    from tripmart.sources.partitioned import PARTITION, PartitionedFact, file_month_key
-
-    inputs = read_landed(spark, sf_dir("sf0.001"))
-    full = fact_rows(stage_landed(inputs.trips), dim_zones(stage_zones(inputs.zones)))
-    table = PartitionedFact(spark, f"{scratch_dir}/fact")
-    table.merge(full)
-    # Stage a merge of January and record it as pending, as a driver that died
-    # inside the swap would leave it; the swap itself never ran.
-    january = full.where(F.col("source_file").contains("yellow_tripdata_2024-01")).withColumn("tip_amount", F.lit(99.0))
-    staging = f"{scratch_dir}/staged-merge"
-    merge_upsert(table.read_months(["2024-01"]), january).withColumn(PARTITION, file_month_key()).write.parquet(staging)
-    with open(f"{scratch_dir}/fact/_pending_merge-test", "w") as f:
-        f.write(staging)
-    after = table.read()
-    assert after.count() == full.count()
-    assert after.where(F.col("source_file").contains("yellow_tripdata_2024-01")).agg(F.min("tip_amount")).first()[0] == 99.0
-    assert os.path.exists(f"{scratch_dir}/fact/_done_merge-test")
-
-
 def test_store_retires_only_its_own_old_versions(spark, scratch_dir):
     from tripmart.sources.store import TableStore
 
@@ -148,11 +127,3 @@ def test_a_version_with_several_rows_keeps_them_all(spark):
     new = spark.createDataFrame([("a", "2", "f", "x"), ("a", "2", "f", "z")], schema)
     for merged in (merge_newest(old, new), merge_newest(new, old)):
         assert sorted((r.trip_id, r.loaded_at, r.zone) for r in merged.collect()) == [("a", "2", "x"), ("a", "2", "z"), ("b", "1", "x")]
-
-
-def test_merging_no_rows_gives_an_empty_table_that_later_merges_fill(spark, scratch_dir):
-    rows = spark.createDataFrame([("a", "yellow_tripdata_2024-01.parquet", 1)], "trip_id string, source_file string, source_row_number bigint")
-    table = PartitionedFact(spark, scratch_dir + "/fact")
-    assert table.merge(rows.limit(0)).schema == table.read().schema == rows.schema
-    assert table.read().count() == 0
-    assert table.merge(rows).count() == table.read().count() == 1

@@ -1,7 +1,10 @@
 """Physical plan shape: zone lookups broadcast, no Python in the plan, filters and columns pushed to the scan."""
 
+from pyspark.sql import functions as F
+
 from tests.conftest import sf_dir
 from tripmart.plans import queries
+from tripmart.sources.trip_tables import TripTables
 
 
 def _plan(df) -> str:
@@ -22,17 +25,9 @@ def test_marts_aggregate_partially(spark):
     assert plan.count("HashAggregate") >= 2
 
 
-def test_merge_reads_only_touched_months(spark, scratch_dir):
-    from pyspark.sql import functions as F
-
-    from tripmart.sources.partitioned import PartitionedFact
-
+def test_a_month_reads_only_its_files(spark, scratch_dir):
     fact = queries.fact(spark, sf_dir("sf0.001"))
-    table = PartitionedFact(spark, f"{scratch_dir}/fact")
-    table.merge(fact)
-    february = fact.where(F.col("source_file").contains("yellow_tripdata_2024-02"))
-    assert table.months(february) == ["2024-02"]
-    plan = _plan(table.read_months(table.months(february)))
-    assert "PartitionFilters: [isnotnull(file_month_key" in plan and "(file_month_key" in plan and "= 2024-02)" in plan
-    merged = table.merge(february)
-    assert merged.count() == fact.count()
+    state = TripTables(spark, scratch_dir).merge(fact)
+    february = state.fact(["2024-02"])
+    assert february.inputFiles() and all("=2024-02/" in f for f in february.inputFiles())
+    assert february.count() == fact.where(F.col("source_file").contains("yellow_tripdata_2024-02")).count()

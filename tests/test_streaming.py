@@ -2,13 +2,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.compare import rows_match
 from tests.conftest import sf_dir
 from tripmart.operators.fact import fact_rows
+from tripmart.operators.marts import daily_revenue, hourly_zone_demand
 from tripmart.operators.staging import dim_zones, stage_landed, stage_zones
-from tripmart.sources.dated import read_mart
 from tripmart.sources.inputs import read_landed
-from tripmart.sources.partitioned import PartitionedFact
-from tripmart.sources.store import TableStore
+from tripmart.sources.trip_tables import TripTables
 from tripmart.streaming import jobs
 
 
@@ -50,18 +50,14 @@ def test_streamed_fact_and_marts_equal_batch(spark, scratch_dir):
     parts = _split_into_files(original, f"{scratch_dir}/parts", 3)
     landing = f"{scratch_dir}/landing"
     _move_in(spark, parts, landing)
-    store = TableStore(spark, f"{scratch_dir}/tables")
-    fact = PartitionedFact(spark, f"{scratch_dir}/fact")
+    trips = TripTables(spark, f"{scratch_dir}/tables")
     stream = jobs.landed_stream(spark, landing, original.schema, files_per_batch=1)
-    jobs.mart_stream([stream], dim, fact, store, f"{scratch_dir}/ck").awaitTermination()
-    batch_fact = fact_rows(stage_landed([original]), dim)
-    streamed = fact.read()
-    assert streamed.exceptAll(batch_fact).count() == 0 and batch_fact.exceptAll(streamed).count() == 0
-    from tripmart.operators.marts import daily_revenue
-
-    keys = ["pickup_date", "pickup_borough", "pickup_zone", "trip_count"]
-    assert read_mart(store, jobs.DAILY).select(*keys).exceptAll(daily_revenue(batch_fact).select(*keys)).count() == 0
-    assert daily_revenue(batch_fact).select(*keys).exceptAll(read_mart(store, jobs.DAILY).select(*keys)).count() == 0
+    jobs.mart_stream([stream], dim, trips, f"{scratch_dir}/ck").awaitTermination()
+    batch_fact, streamed = fact_rows(stage_landed([original]), dim), trips.state()
+    assert streamed.fact().exceptAll(batch_fact).count() == 0 and batch_fact.exceptAll(streamed.fact()).count() == 0
+    for mart, built in ((streamed.daily(), daily_revenue(batch_fact)), (streamed.hourly(), hourly_zone_demand(batch_fact))):
+        assert mart.columns == built.columns
+        assert rows_match([tuple(r) for r in mart.collect()], [tuple(r) for r in built.collect()]) == (True, "")
 
 
 def test_real_trip_files_stream_in_with_lineage(spark, scratch_dir):

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import analytics, balance, changes, quality, reports
@@ -204,22 +204,74 @@ def sync_fact_schema(spark: SparkSession, folder: str) -> DataFrame:
     return wh.merge_fact(new_rows.drop("mta_tax"))
 
 
+def _before(cutoff: str) -> Column:
+    return F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
+
+
 def refresh_marts_for_dates(spark: SparkSession, folder: str, cutoff: str = "2024-04-15 00:00:00") -> DataFrame:
-    """Build everything from loads before ``cutoff``, merge the later loads, then
-    recompute the marts only for the pickup dates those loads touched."""
+    """Build everything from loads before ``cutoff``, then merge the later loads, which
+    change the daily mart only where their trips were or are."""
     wh, raw = _landed_warehouse(spark, folder, "partial")
     dim = wh.load_zones(read_landed(spark, folder).zones)
-    before = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
-    wh.merge_fact(fact_rows(stage_raw_trips(raw.where(before)), dim))
+    wh.merge_fact(fact_rows(stage_raw_trips(raw.where(_before(cutoff))), dim))
     wh.rebuild_marts()
-    later = stage_raw_trips(raw.where(~before))
-    # The dates of replaced versions are saved before the merge replaces them.
-    new_dates = later.select(F.to_date("pickup_at").alias("pickup_date"))
-    old_dates = wh.fact().join(later.select("trip_id"), "trip_id", "left_semi").select("pickup_date")
-    touched = wh.store.publish(new_dates.unionByName(old_dates).distinct(), "touched_dates")
-    wh.merge_loads(raw.where(~before), dim)
-    daily, _ = wh.refresh_marts_for_dates(touched)
-    return daily
+    wh.merge_loads(raw.where(~_before(cutoff)), dim)
+    return wh.daily()
+
+
+def _merged_warehouse(spark: SparkSession, folder: str, label: str) -> tuple[Warehouse, DataFrame]:
+    """A fresh warehouse with all loads merged in order and both marts built, and its raw table."""
+    wh, raw = _landed_warehouse(spark, folder, label)
+    wh.load_zones(read_landed(spark, folder).zones)
+    wh.merge_loads(raw)
+    wh.rebuild_marts()
+    return wh, raw
+
+
+def serve_reports_during_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue that two readers see for each later load: an ``old`` one who opened the fact and
+    marts before the load was merged and reads them afterwards, and a ``new`` one who opens them then."""
+    wh, raw = _landed_warehouse(spark, folder, "served")
+    dim = wh.load_zones(read_landed(spark, folder).zones)
+    seen = spark.createDataFrame([], "loaded_at timestamp_ntz, reader string, fact_trips bigint, gross_revenue double, daily_trips bigint, hourly_trips bigint")
+    for place, loaded_at in enumerate(wh.open_loads(raw)):
+        old, new = wh.state(), wh.merge_load(raw, loaded_at, dim)
+        if not place:
+            wh.rebuild_marts()
+            continue
+        for reader, state in (("old", old), ("new", new)):
+            key = [F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"), F.lit(reader).alias("reader")]
+            counts = [
+                state.fact().agg(F.count("*").alias("fact_trips"), F.sum("total_amount").alias("gross_revenue")),
+                state.daily().agg(F.sum("trip_count").alias("daily_trips")),
+                state.hourly().agg(F.sum("trip_count").alias("hourly_trips")),
+            ]
+            for count in counts:
+                seen = seen.unionByName(count.select(*key, "*"), allowMissingColumns=True)
+    values = [F.max(c).alias(c) for c in seen.columns[2:]]
+    return seen.groupBy("loaded_at", "reader").agg(*values)
+
+
+def undo_trip_load(spark: SparkSession, folder: str, loaded_at: str = "2024-04-15 02:15:00") -> DataFrame:
+    """Take one load out of a warehouse that merged all of them; one row for each trip held in that load's version."""
+    wh, raw = _merged_warehouse(spark, folder, "undone")
+    return wh.undo_load(raw, loaded_at)
+
+
+def fact_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The trips that each load added or changed, from the stored feed."""
+    wh, raw = _landed_warehouse(spark, folder, "feed")
+    return wh.append_changes(raw)
+
+
+def maintain_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact the fact and marts after all loads and drop files that no state needs: rows, files and bytes of each table before and after."""
+    wh, _ = _merged_warehouse(spark, folder, "maintained")
+    before = wh.trips.table_sizes()
+    wh.trips.compact(mart_parts=1)
+    wh.trips.tables.sweep(keep=1)
+    before, after = (x.select("table_name", *[F.col(c).alias(f"{c}_{when}") for c in x.columns[1:]]) for x, when in ((before, "before"), (wh.trips.table_sizes(), "after")))
+    return before.join(after, "table_name")
 
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:

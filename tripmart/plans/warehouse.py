@@ -1,24 +1,24 @@
 """The warehouse job: land, stage, merge the fact, rebuild marts, check and summarize.
 
-Tables are published through :class:`~tripmart.sources.store.TableStore`, so each
-step either publishes a complete new state or leaves the previous one.  Staged
-trips and staged zones are views (lazy DataFrames registered by name); raw, the
-quarantine, the zone dimension, the fact and both marts are tables.
+Every step either publishes a complete new state of its tables or leaves the previous
+one: raw, the quarantine and the zone dimension through :class:`~tripmart.sources.store.TableStore`,
+the fact and both marts together through :class:`~tripmart.sources.trip_tables.TripTables`.
+Staged trips and staged zones are views (lazy DataFrames registered by name).
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.operators import quality, reports
 from tripmart.operators.fact import fact_rows
-from tripmart.operators.marts import daily_revenue, hourly_zone_demand
+from tripmart.operators.feed import load_changes
 from tripmart.operators.merge import add_missing_columns, sync_schema
 from tripmart.operators.staging import (
     dim_zones,
@@ -27,10 +27,11 @@ from tripmart.operators.staging import (
     stage_zones,
     type_trips,
 )
-from tripmart.sources.dated import publish_mart, read_mart, refresh_mart, touched_dates
+from tripmart.schemas import LINEAGE
 from tripmart.sources.landing import land_frames, month_selector
-from tripmart.sources.partitioned import PartitionedFact
+from tripmart.sources.snapshots import TableState
 from tripmart.sources.store import TableStore
+from tripmart.sources.trip_tables import DAILY, FACT, HOURLY, TripState, TripTables
 from tripmart.sources.zones import newest_zone_file, read_zone_files
 
 log = logging.getLogger(__name__)
@@ -38,11 +39,8 @@ log = logging.getLogger(__name__)
 RAW = "raw_yellow_taxi_trips"
 QUARANTINE = "rejected_trip_rows"
 DIM = "dim_zones"
-FACT = "fct_taxi_trips"
-DAILY = "mart_daily_revenue"
-HOURLY = "agg_hourly_zone_demand"
 ZONE_SEED = "taxi_zone_seed"
-MERGE_LOG = "fact_merge_log"
+FEED = "trip_change_feed"
 STAGED_TRIPS_VIEW = "stg_yellow_taxi_trips"
 STAGED_ZONES_VIEW = "stg_taxi_zones"
 
@@ -76,7 +74,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, view_prefix: str = ""):
         self.spark = spark
         self.store = TableStore(spark, root)
-        self.fact_table = PartitionedFact(spark, f"{self.store.root}/{FACT}")
+        self.trips = TripTables(spark, root)
         self.view_prefix = view_prefix
 
     # -- raw -------------------------------------------------------------------
@@ -136,43 +134,56 @@ class Warehouse:
         """Merge fact rows on ``trip_id``; the stored table follows the rows' columns.
 
         The first run creates the table.  Matching rows are replaced, new keys
-        inserted and target-only rows kept; only the file months the rows
-        belong to are rewritten (see :class:`PartitionedFact`).
+        inserted and target-only rows kept; marts that exist follow in the same change.
         """
-        return self.fact_table.merge(rows)
+        return self.trips.merge(rows).fact()
 
     def build_fact(self, staged: DataFrame | None = None, dim: DataFrame | None = None) -> DataFrame:
         staged = self.staged_trips() if staged is None else staged
         dim = self.dim() if dim is None else dim
         return self.merge_fact(fact_rows(staged, dim))
 
+    def state(self) -> TripState:
+        """The fact and both marts as they are now; what is read from it later merges don't change."""
+        return self.trips.state()
+
     def fact(self) -> DataFrame:
-        return self.fact_table.read()
+        return self.state().fact()
+
+    def open_loads(self, raw: DataFrame) -> list[str]:
+        """The landing times in ``raw`` that are neither merged nor undone, in order."""
+        state = self.state()
+        loads = [r[0].isoformat(sep=" ") for r in raw.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+        return [x for x in loads if x not in state.note("loads") | state.note("undone")]
+
+    def merge_load(self, raw: DataFrame, loaded_at: str, dim: DataFrame | None = None) -> TripState:
+        """Merge one load's raw rows into the fact and the marts and note the load as merged, in one change."""
+        dim = self.dim() if dim is None else dim
+        batch = raw.where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz"))
+        notes = {"loads": self.state().note("loads") | {loaded_at}}
+        return self.trips.merge(fact_rows(stage_typed(type_trips(batch)), dim), notes=notes)
 
     def merge_loads(self, raw: DataFrame, dim: DataFrame | None = None) -> DataFrame:
         """Merge raw rows into the fact one load (``loaded_at``) at a time, in load order.
 
-        Each merged load is recorded in a log table after its fact version is
-        published; a restarted run skips logged loads, and re-merging a load
-        whose log entry was lost changes nothing, so no row is lost or doubled.
-        The driver holds only the list of load times.
+        A restarted run goes on at the first load that isn't noted as merged, so no row is
+        lost or doubled.  Undone loads stay out.  The driver holds only the list of load times.
         """
-        dim = self.dim() if dim is None else dim
-        loads = [r[0] for r in raw.select("loaded_at").distinct().orderBy("loaded_at").collect()]
-        done = set()
-        if self.store.exists(MERGE_LOG):
-            done = {r[0] for r in self.store.read(MERGE_LOG).collect()}
-        for ts in loads:
-            if ts in done:
-                continue
-            # Compare as wall-clock text: a Python datetime literal would be zoned.
-            batch = raw.where(F.col("loaded_at") == F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz"))
-            self.merge_fact(fact_rows(stage_typed(type_trips(batch)), dim))
-            done.add(ts)
-            log_df = self.spark.createDataFrame([(t,) for t in sorted(done)], "loaded_at timestamp_ntz")
-            self.store.publish(log_df, MERGE_LOG)
+        for loaded_at in self.open_loads(raw):
+            self.merge_load(raw, loaded_at, dim)
         return self.fact()
 
+    def undo_load(self, raw: DataFrame, loaded_at: str, dim: DataFrame | None = None) -> DataFrame:
+        """Take a load back out of the fact and the marts, restoring the trip versions that it replaced from ``raw``.
+
+        Returns one row for each trip that the fact held from that load; later merges leave the load out.
+        """
+        dim = self.dim() if dim is None else dim
+        left_out = [F.lit(x).cast("timestamp_ntz") for x in sorted(self.state().note("undone") | {loaded_at})]
+        undone = self.fact().where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz")).select(*LINEAGE[:2]).distinct()
+        others = raw.where(~F.col("loaded_at").isin(left_out)).join(undone, list(LINEAGE[:2]), "left_semi").select(*raw.columns)
+        return self.trips.undo(loaded_at, fact_rows(stage_typed(type_trips(others)), dim))
+
     def backfill(self, raw: DataFrame, months: Sequence[str] | None = None, dim: DataFrame | None = None) -> DataFrame:
         """Reprocess the raw rows of the files of ``months`` and merge them into the fact.
 
@@ -182,29 +193,39 @@ class Warehouse:
         chosen = raw.where(month_selector(months))
         return self.merge_fact(fact_rows(stage_typed(type_trips(chosen)), dim))
 
-    # -- marts -----------------------------------------------------------------
-    def rebuild_marts(self, fact: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        """Fully replace both marts from the fact."""
-        fact = self.fact() if fact is None else fact
-        daily = publish_mart(self.store, DAILY, daily_revenue(fact))
-        hourly = publish_mart(self.store, HOURLY, hourly_zone_demand(fact))
-        return daily, hourly
-
-    def refresh_marts_for_dates(self, dates: DataFrame, fact: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        """Recompute both marts only for the pickup dates in ``dates`` (column ``pickup_date``).
+    def append_changes(self, raw: DataFrame) -> DataFrame:
+        """Append to the change feed what the loads in ``raw`` add or change that it doesn't cover yet; returns the whole feed.
 
-        Only those dates are read from the fact and rewritten in the marts.
+        Loads must come in the order of their landing times.  A feed row is written once, and only trips
+        of the new loads are looked up among the earlier rows.
         """
-        fact = self.fact() if fact is None else fact
-        days = touched_dates(dates)
-        daily = refresh_mart(self.store, DAILY, daily_revenue, fact, days)
-        return daily, refresh_mart(self.store, HOURLY, hourly_zone_demand, fact, days)
+        tables = self.trips.tables
+        before = tables.latest()
+        covered, held = set(before.notes.get("feed_loads", ())), before.tables.get(FEED)
+        loads = {r[0].isoformat(sep=" ") for r in raw.select("loaded_at").distinct().collect()} - covered
+        staged = stage_typed(type_trips(raw.where(F.col("loaded_at").isin([F.lit(x).cast("timestamp_ntz") for x in sorted(loads)]))))
+        known = None
+        if held is not None:
+            newest = Window.partitionBy("trip_id").orderBy(F.col("loaded_at").desc())
+            known = tables.read(held).join(staged.select("trip_id"), "trip_id", "left_semi")
+            known = known.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
+        changes = load_changes(staged, known)
+        held = held or TableState.of(changes.schema)
+        parts = tables.write(changes, FEED, held, before.version + 1)
+        after = tables.commit(before, {FEED: replace(held, parts=(*held.parts, *parts))}, {"feed_loads": covered | loads})
+        return tables.read(after.tables[FEED])
+
+    # -- marts -----------------------------------------------------------------
+    def rebuild_marts(self) -> tuple[DataFrame, DataFrame]:
+        """Fully replace both marts from the fact; merges keep them current from then on."""
+        state = self.trips.rebuild_marts()
+        return state.daily(), state.hourly()
 
     def daily(self) -> DataFrame:
-        return read_mart(self.store, DAILY)
+        return self.state().daily()
 
     def hourly(self) -> DataFrame:
-        return read_mart(self.store, HOURLY)
+        return self.state().hourly()
 
     # -- names for SQL -----------------------------------------------------------
     def publish_names(self) -> dict[str, tuple[str, DataFrame]]:

@@ -19,18 +19,12 @@ from tripmart.functions.columns import hour_floor
 from tripmart.operators.analytics import file_summary
 from tripmart.operators.enrich import join_zones
 from tripmart.operators.fact import fact_rows
-from tripmart.operators.marts import daily_revenue, hourly_zone_demand
-from tripmart.operators.merge import merge_newest
 from tripmart.operators.staging import rejected_typed, stage_typed, type_landed
-from tripmart.sources.dated import publish_mart, refresh_mart, touched_dates
 from tripmart.sources.landing import to_raw_variant
-from tripmart.sources.partitioned import PartitionedFact
 from tripmart.sources.store import TableStore
+from tripmart.sources.trip_tables import DAILY, TripTables
 
-DAILY = "mart_daily_revenue"
-HOURLY = "agg_hourly_zone_demand"
 FILE_STATS = "file_load_stats"
-PENDING = "pending_mart_keys"
 
 
 def landed_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -128,66 +122,34 @@ def validate_stream(
 # -- fact and marts ----------------------------------------------------------------------
 
 
-def _merge_batch_into_fact(fact: PartitionedFact, batch_fact: DataFrame) -> DataFrame:
-    return fact.merge(batch_fact, combine=merge_newest)
-
-
 def merge_fact_stream(
-    streams: Sequence[DataFrame], dim: DataFrame, fact: PartitionedFact, checkpoint: str, available_now: bool = True
+    streams: Sequence[DataFrame], dim: DataFrame, trips: TripTables, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Upsert each batch's valid trips into the fact; a stored row yields only to a newer landing.
 
-    Only the file months present in a batch are read and rewritten.
+    A batch is appended as changes, and marts that exist follow in the same change.  A replayed
+    batch replaces its rows by equal ones.
     """
     typed = _typed_union(streams)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch_into_fact(fact, fact_rows(stage_typed(batch), dim))
+        trips.merge(fact_rows(stage_typed(batch), dim), newest=True)
 
     writer = typed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def mart_stream(
-    streams: Sequence[DataFrame],
-    dim: DataFrame,
-    fact: PartitionedFact,
-    store: TableStore,
-    checkpoint: str,
-    marts: Sequence[str] = (DAILY, HOURLY),
-    available_now: bool = True,
+    streams: Sequence[DataFrame], dim: DataFrame, trips: TripTables, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the fact and the marts current, recomputing only the mart rows a batch touches.
-
-    A batch touches the pickup dates of its new trip versions and of
-    the versions they replace.  Those keys are saved before the fact changes,
-    so a replayed batch still refreshes the rows of replaced versions; then the
-    fact is merged and only the touched dates are re-aggregated from it and rewritten.
-    """
+    """Keep the fact and both marts current: marts are built once and then follow each batch."""
     typed = _typed_union(streams)
-    builders = {DAILY: daily_revenue, HOURLY: hourly_zone_demand}
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch_fact = fact_rows(stage_typed(batch), dim).persist()
-        keys = batch_fact.select("pickup_date")
-        if fact.exists():
-            nearby = fact.read_months(fact.months(batch_fact))
-            replaced = nearby.join(batch_fact.select("trip_id"), "trip_id", "left_semi")
-            keys = keys.unionByName(replaced.select("pickup_date"))
-        pending_name = f"{PENDING}_{batch_id}"
-        if store.exists(pending_name):
-            keys = keys.unionByName(store.read(pending_name))
-        keys = store.publish(keys.distinct(), pending_name)
-        merged = _merge_batch_into_fact(fact, batch_fact)
-        days = touched_dates(keys)
-        for name in marts:
-            if store.exists(name):
-                refresh_mart(store, name, builders[name], merged, days)
-            else:
-                publish_mart(store, name, builders[name](merged))
-        batch_fact.unpersist()
-
-    writer = typed.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if not trips.merge(fact_rows(stage_typed(batch), dim), newest=True).has(DAILY):
+            trips.rebuild_marts()
+
+    writer = typed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.operators.staging import dim_zones, stage_zones
 from tripmart.schemas import RAW_SCHEMA
 from tripmart.session import fresh_dir
-from tripmart.sources.dated import read_mart
 from tripmart.sources.inputs import TRIP_TABLES, read_landed, table_path
-from tripmart.sources.partitioned import PartitionedFact
 from tripmart.sources.store import TableStore
+from tripmart.sources.trip_tables import TripState, TripTables
 from tripmart.streaming import jobs
 
 
@@ -49,27 +48,24 @@ def stream_trip_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_merge_trip_fact(spark: SparkSession, folder: str) -> DataFrame:
     run = fresh_dir(spark, "stream-fact")
-    fact = PartitionedFact(spark, f"{run}/fact")
-    jobs.merge_fact_stream(landed_streams(spark, folder), _dim(spark, folder), fact, f"{run}/checkpoint").awaitTermination()
-    return fact.read()
+    trips = TripTables(spark, f"{run}/tables")
+    jobs.merge_fact_stream(landed_streams(spark, folder), _dim(spark, folder), trips, f"{run}/checkpoint").awaitTermination()
+    return trips.state().fact()
+
+
+def _streamed_marts(spark: SparkSession, folder: str) -> TripState:
+    run = fresh_dir(spark, "stream-marts")
+    trips = TripTables(spark, f"{run}/tables")
+    jobs.mart_stream(landed_streams(spark, folder), _dim(spark, folder), trips, f"{run}/checkpoint").awaitTermination()
+    return trips.state()
 
 
 def stream_hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
-    run = fresh_dir(spark, "stream-hourly")
-    store = TableStore(spark, f"{run}/tables")
-    fact = PartitionedFact(spark, f"{run}/fact")
-    q = jobs.mart_stream(landed_streams(spark, folder), _dim(spark, folder), fact, store, f"{run}/checkpoint", (jobs.HOURLY,))
-    q.awaitTermination()
-    return read_mart(store, jobs.HOURLY)
+    return _streamed_marts(spark, folder).hourly()
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    run = fresh_dir(spark, "stream-daily")
-    store = TableStore(spark, f"{run}/tables")
-    fact = PartitionedFact(spark, f"{run}/fact")
-    q = jobs.mart_stream(landed_streams(spark, folder), _dim(spark, folder), fact, store, f"{run}/checkpoint", (jobs.DAILY,))
-    q.awaitTermination()
-    return read_mart(store, jobs.DAILY)
+    return _streamed_marts(spark, folder).daily()
 
 
 def stream_file_load_summary(spark: SparkSession, folder: str) -> DataFrame:
