@@ -52,17 +52,18 @@ def month_selector(months: Sequence[str] | None, source_file: Column | str = "so
     return reduce(lambda a, b: a | b, conds, F.lit(False))
 
 
-def to_raw_variant(landed: DataFrame) -> DataFrame:
+def to_raw_variant(landed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Pack every non-lineage column of landed rows into one ``src`` variant object.
 
-    Names, values and types are kept as they are; lineage passes through.
+    Names, values and types are kept as they are; lineage and the columns ``also`` pass through.
     """
-    payload = [c for c in landed.columns if c not in LINEAGE]
+    payload = [c for c in landed.columns if c not in (*LINEAGE, *also)]
     return landed.select(
         F.to_variant_object(F.struct(*[F.col(f"`{c}`") for c in payload])).alias("src"),
         F.col("source_file").cast("string").alias("source_file"),
         F.col("source_row_number").cast("long").alias("source_row_number"),
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        *also,
     )
 
 
@@ -128,24 +129,25 @@ def list_trip_files(spark: SparkSession, root: str, months: Sequence[str] | None
     return out
 
 
+def relative_file(spark: SparkSession, root: str) -> Column:
+    """The path below ``root`` of the file that a scanned row comes from."""
+    _, qroot = _fs_and_root(spark, root)
+    # _metadata.file_path is a URI whose scheme and authority may be spelled
+    # 'file:/' or 'file:///'; compare %-escaped paths only ('+' stays literal).
+    prefix = qroot.toUri().getRawPath().rstrip("/") + "/"
+    encoded = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
+    return F.url_decode(F.regexp_replace(F.substring(encoded, len(prefix) + 1, 1 << 20), r"\+", "%2B"))
+
+
 def with_lineage(df: DataFrame, root: str, loaded_at=None) -> DataFrame:
     """Add ``source_file`` (root-relative), ``source_row_number`` (1-based) and ``loaded_at``.
 
     Both positions come from the scan's hidden ``_metadata`` column, so they are
     the row's place in its file however the file is split into tasks.
     """
-    spark = df.sparkSession
-    _, qroot = _fs_and_root(spark, root)
-    # _metadata.file_path is a URI whose scheme and authority may be spelled
-    # 'file:/' or 'file:///'; compare %-escaped paths only ('+' stays literal).
-    prefix = qroot.toUri().getRawPath().rstrip("/") + "/"
-    encoded = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
-    relative = F.url_decode(
-        F.regexp_replace(F.substring(encoded, len(prefix) + 1, 1 << 20), r"\+", "%2B")
-    )
-    payload = [F.col(f"`{c}`") for c in df.columns]
+    payload = [F.col(f"`{c}`") for c in df.columns if c not in LINEAGE]
     return df.select(
-        relative.alias("source_file"),
+        relative_file(df.sparkSession, root).alias("source_file"),
         (F.col("_metadata.row_index") + 1).cast("long").alias("source_row_number"),
         _ts_literal(loaded_at).alias("loaded_at"),
         *payload,
@@ -216,9 +218,10 @@ def _damaged(spark: SparkSession, root: str, schema: T.StructType, files: Sequen
     names.  A passing read error looks the same there, so each of them is read again alone.
     """
     reader = spark.read.schema(schema).option("ignoreCorruptFiles", "true")
-    whole = with_lineage(reader.parquet(*[f.path for f in files]), root)
-    decoded = _decoded_rows(schema).alias("decoded")
-    found = footer_rows(spark, root, files).join(whole.groupBy("source_file").agg(decoded), "source_file", "left")
+    # every column of the file is decoded, also where a file of landed rows has lineage of its own
+    whole = reader.parquet(*[f.path for f in files]).withColumn("_file", relative_file(spark, root))
+    decoded = whole.groupBy("_file").agg(_decoded_rows(schema).alias("decoded")).withColumnRenamed("_file", "source_file")
+    found = footer_rows(spark, root, files).join(decoded, "source_file", "left")
     short = {r[0] for r in found.where(F.coalesce("decoded", F.lit(0)) < F.col("rows")).select("source_file").collect()}
     suspects = [f for f in files if f.relative in short]
     with ThreadPoolExecutor(max_workers=SCHEMA_PROBE_THREADS) as pool:
@@ -244,6 +247,12 @@ def read_trip_files(
     costs one more pass over the files; a read error after that fails the job.
     """
     files = list_trip_files(spark, root, months)
+    frames, unreadable = read_files(spark, root, files)
+    return [with_lineage(df, root, loaded_at) for df in frames], files, unreadable
+
+
+def read_files(spark: SparkSession, root: str, files: Sequence[TripFile]) -> tuple[list[DataFrame], list[TripFile]]:
+    """The rows of the given files, one frame for each layout, and the files that are damaged, of which no row is read."""
     groups: dict[str, tuple[T.StructType, list[TripFile]]] = {}
     unreadable: list[TripFile] = []
     with ThreadPoolExecutor(max_workers=SCHEMA_PROBE_THREADS) as pool:
@@ -260,9 +269,8 @@ def read_trip_files(
         members = [m for m in members if m.relative not in damaged]
         if not members:
             continue
-        df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*[m.path for m in members])
-        frames.append(with_lineage(df, root, loaded_at))
-    return frames, files, unreadable
+        frames.append(spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*[m.path for m in members]))
+    return frames, unreadable
 
 
 def scan_trip_files(

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.staging import dim_zones, stage_zones
-from tripmart.schemas import RAW_SCHEMA
 from tripmart.session import fresh_dir
 from tripmart.sources.inputs import TRIP_TABLES, read_landed, table_path
 from tripmart.sources.store import TableStore
 from tripmart.sources.trip_tables import TripState, TripTables
 from tripmart.streaming import jobs
+from tripmart.streaming.landing import FileLanding
 
 
 def landed_streams(spark: SparkSession, folder: str, files_per_batch: int = 1) -> list[DataFrame]:
@@ -34,9 +34,11 @@ def _dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after all files of the landed tables have streamed in; each file lands whole or is logged as failed."""
     run = fresh_dir(spark, "stream-ingest")
-    jobs.ingest_raw(landed_streams(spark, folder), f"{run}/raw", f"{run}/checkpoint").awaitTermination()
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{run}/raw")
+    landing = FileLanding(spark, folder, f"{run}/tables")
+    landing.start(f"{run}/checkpoint", pattern=f"{{{','.join(TRIP_TABLES)}}}.parquet").awaitTermination()
+    return landing.raw()
 
 
 def stream_trip_validation(spark: SparkSession, folder: str) -> DataFrame:
