@@ -53,7 +53,8 @@ class LanguageModel:
             lang, score = model.classify(texts)
             return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], ["lang", "score"])
 
-        return F.arrow_udf(of, "lang string, score double")(text)
+        # Spark would else classify once for a filter on the result and once more for its columns.
+        return F.arrow_udf(of, "lang string, score double").asNondeterministic()(text)
 
     def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
