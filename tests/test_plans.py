@@ -31,3 +31,11 @@ def test_a_month_reads_only_its_files(spark, scratch_dir):
     february = state.fact(["2024-02"])
     assert february.inputFiles() and all("=2024-02/" in f for f in february.inputFiles())
     assert february.count() == fact.where(F.col("source_file").contains("yellow_tripdata_2024-02")).count()
+
+
+def test_chosen_months_are_filtered_in_the_scan(spark):
+    months = ["2024-01", "2024-03"]
+    found = queries.scan_trip_months(spark, sf_dir("sf0.001"), months)
+    assert "StringContains(source_file,yellow_tripdata_2024-01)" in _plan(found)
+    expected = queries.raw_rows(spark, sf_dir("sf0.001")).where(F.regexp_extract("source_file", r"yellow_tripdata_(\d{4}-\d{2})[^/]*$", 1).isin(months))
+    assert found.count() == expected.count() > 0

@@ -42,14 +42,15 @@ def month_selector(months: Sequence[str] | None, source_file: Column | str = "so
     """True for rows whose file base name holds ``yellow_tripdata_<month>`` for a listed month.
 
     ``None`` selects every file.  The pickup time plays no part, so a file's late
-    rows travel with it.
+    rows travel with it.  The test of the whole path reaches the Parquet scan, which skips
+    row groups of other months.
     """
     if months is None:
         return F.lit(True)
     col = F.col(source_file) if isinstance(source_file, str) else source_file
     base = F.regexp_extract(col, r"([^/]*)$", 1)
-    conds = [base.contains(f"{FILE_MONTH_MARKER}{m}") for m in months]
-    return reduce(lambda a, b: a | b, conds, F.lit(False))
+    anywhere, in_name = (reduce(lambda a, b: a | b, [c.contains(f"{FILE_MONTH_MARKER}{m}") for m in months], F.lit(False)) for c in (col, base))
+    return anywhere & in_name
 
 
 def to_raw_variant(landed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
