@@ -8,6 +8,8 @@ from tripmart.functions.columns import (
     day_name,
     file_month,
     hour_floor,
+    hours_between,
+    micros_of_hour,
     minute_boundaries,
     round_half_away,
     safe_ratio,
@@ -19,6 +21,8 @@ __all__ = [
     "day_name",
     "file_month",
     "hour_floor",
+    "hours_between",
+    "micros_of_hour",
     "minute_boundaries",
     "round_half_away",
     "safe_ratio",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Text that precedes a file's month in landed trip file names.
 FILE_MONTH_MARKER = "yellow_tripdata_"
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -75,3 +76,16 @@ def file_month(source_file: Column | str) -> Column:
     base = F.regexp_extract(_col(source_file), r"([^/]*)$", 1)
     month = F.regexp_extract(base, FILE_MONTH_MARKER + r"(\d{4}-\d{2})", 1)
     return F.when(month != "", month)
+
+
+def micros_of_hour(ts: Column | str) -> Column:
+    """Microseconds since the wall-clock hour of a ``timestamp_ntz`` began."""
+    ts = _col(ts)
+    return F.minute(ts) * F.lit(60_000_000).cast("long") + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """Wall-clock time between two ``timestamp_ntz`` values in hours, exact to the microsecond before the division."""
+    start, end = _col(start), _col(end)
+    hours = F.datediff(F.to_date(end), F.to_date(start)).cast("long") * 24 + F.hour(end) - F.hour(start)
+    return (hours * MICROS_PER_HOUR + micros_of_hour(end) - micros_of_hour(start)) / MICROS_PER_HOUR

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import analytics, balance, changes, quality, reports
 from tripmart.operators.dedup import dedup_latest
+from tripmart.operators.deliveries import vendor_delivery_gaps as delivery_gaps
 from tripmart.operators.enrich import join_zones, with_airport_trip, with_duration, with_ratios, with_time_features
 from tripmart.operators.fact import fact_rows
+from tripmart.operators.fleet import occupied_taxis_by_hour as occupied_taxis
 from tripmart.operators.marts import daily_revenue, hourly_zone_demand
 from tripmart.operators.staging import (
     dim_zones,
@@ -32,6 +34,8 @@ from tripmart.operators.staging import (
     valid_trip,
 )
 from tripmart.functions.columns import trip_key
+from tripmart.operators.zone_history import with_pickups
+from tripmart.plans.resumable import ResumableRefresh
 from tripmart.plans.warehouse import QUARANTINE, Warehouse
 from tripmart.schemas import ACCEPTED_PAYMENT_TYPES, LINEAGE
 from tripmart.session import fresh_dir
@@ -280,6 +284,25 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return _warehouse(spark, "refresh").refresh(inputs.trips, inputs.zones).summary
 
 
+def resume_warehouse_refresh(spark: SparkSession, folder: str, cutoff: str = "2024-04-15 00:00:00") -> DataFrame:
+    """The journal of three refreshes: one of the loads before ``cutoff`` that stops after the fact, one that
+    continues it, and a new one of all loads."""
+    inputs = read_landed(spark, folder)
+    refresh = ResumableRefresh(_warehouse(spark, "resumed"))
+    earlier = [t.where(_before(cutoff)) for t in inputs.trips]
+    refresh.run(earlier, inputs.zones, f"loads before {cutoff}", last_step="fact")
+    refresh.run(earlier, inputs.zones, f"loads before {cutoff}")
+    refresh.run(inputs.trips, inputs.zones, "all loads")
+    return refresh.steps()
+
+
+def gate_trip_load(spark: SparkSession, folder: str, max_share: float = 0.1) -> DataFrame:
+    """Judge every delivered file, hold back those with too many invalid rows, and build the fact from the others."""
+    wh, raw = _landed_warehouse(spark, folder, "gated")
+    wh.load_zones(read_landed(spark, folder).zones)
+    return wh.merge_checked(raw, max_share)
+
+
 def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Publish raw, zones, fact and marts, then run the 26 checks over them."""
     inputs = read_landed(spark, folder)
@@ -542,6 +565,12 @@ def zone_seed_impact(spark: SparkSession, folder: str) -> DataFrame:
     return changes.zone_seed_impact(read_zone_files(zone_files(spark, folder)), latest_trip_versions(spark, folder))
 
 
+def build_zone_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dated versions of the zone lookup and count the trips picked up under each."""
+    history = _warehouse(spark, "zone_history").store_zone_history(zone_files(spark, folder))
+    return with_pickups(history, latest_trip_versions(spark, folder))
+
+
 def audit_trip_file_fields(spark: SparkSession, folder: str) -> DataFrame:
     return changes.trip_file_fields(read_landed(spark, folder).trips)
 
@@ -558,6 +587,16 @@ def zone_vehicle_balance(spark: SparkSession, folder: str) -> DataFrame:
     return balance.zone_vehicle_balance(fact(spark, folder))
 
 
+def occupied_taxis_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return occupied_taxis(latest_trip_versions(spark, folder))
+
+
+def vendor_delivery_gaps(
+    spark: SparkSession, folder: str, start: str = "2024-01-01", end: str = "2024-04-01", min_gap: dt.timedelta = dt.timedelta(hours=2)
+) -> DataFrame:
+    return delivery_gaps(latest_trip_versions(spark, folder), start, end, min_gap)
+
+
 def zone_demand_forecast(spark: SparkSession, folder: str, first_day: dt.date = dt.date(2024, 3, 25)) -> DataFrame:
     return balance.zone_demand_forecast(hourly_mart(spark, folder), zone_dim(spark, folder), first_day)
 

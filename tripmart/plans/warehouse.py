@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.operators import quality, reports
+from tripmart.operators.deliveries import DELIVERY, delivery_quality, of_deliveries
 from tripmart.operators.fact import fact_rows
 from tripmart.operators.feed import load_changes
 from tripmart.operators.merge import add_missing_columns, sync_schema
@@ -27,6 +28,7 @@ from tripmart.operators.staging import (
     stage_zones,
     type_trips,
 )
+from tripmart.operators.zone_history import zone_history
 from tripmart.schemas import LINEAGE
 from tripmart.sources.landing import land_frames, month_selector
 from tripmart.sources.snapshots import TableState
@@ -40,7 +42,10 @@ RAW = "raw_yellow_taxi_trips"
 QUARANTINE = "rejected_trip_rows"
 DIM = "dim_zones"
 ZONE_SEED = "taxi_zone_seed"
+ZONE_HISTORY = "taxi_zone_history"
+HELD = "held_trip_deliveries"
 FEED = "trip_change_feed"
+SUMMARY = "warehouse_summary"
 STAGED_TRIPS_VIEW = "stg_yellow_taxi_trips"
 STAGED_ZONES_VIEW = "stg_taxi_zones"
 
@@ -98,17 +103,26 @@ class Warehouse:
     # -- zones -----------------------------------------------------------------
     def load_zones(self, seed: DataFrame, airport_zones: Sequence[str] | None = None) -> DataFrame:
         """Stage the zone lookup as a view and publish the zone dimension."""
-        staged = stage_zones(seed)
-        staged.createOrReplaceTempView(self.view_prefix + STAGED_ZONES_VIEW)
+        staged = self.stage_zones(seed)
         dim = dim_zones(staged) if airport_zones is None else dim_zones(staged, airport_zones)
         return self.store.publish(dim, DIM)
 
+    def stage_zones(self, seed: DataFrame) -> DataFrame:
+        """Register the staged zone lookup as a view."""
+        staged = stage_zones(seed)
+        staged.createOrReplaceTempView(self.view_prefix + STAGED_ZONES_VIEW)
+        return staged
+
     def store_zone_files(self, files: DataFrame) -> DataFrame:
         """Replace the stored zone seed by the newest delivered lookup; returns the lines of every file."""
         lines = read_zone_files(files)
         self.store.publish(newest_zone_file(lines), ZONE_SEED)
         return lines
 
+    def store_zone_history(self, files: DataFrame) -> DataFrame:
+        """Replace the stored zone history by the dated versions that the delivered lookups make up."""
+        return self.store.publish(zone_history(files), ZONE_HISTORY)
+
     def dim(self) -> DataFrame:
         return self.store.read(DIM)
 
@@ -173,6 +187,36 @@ class Warehouse:
             self.merge_load(raw, loaded_at, dim)
         return self.fact()
 
+    def merge_checked(self, raw: DataFrame, max_share: float, dim: DataFrame | None = None) -> DataFrame:
+        """Merge the raw rows of good deliveries and hold back whole those of which staging rejects over ``max_share``.
+
+        All deliveries are judged before a row is merged.  Held ones, valid rows included, wait in a table of their own for
+        :meth:`release`.  Returns the verdict on each delivery, with the trips that the fact now has from it.
+        """
+        dim = self.dim() if dim is None else dim
+        judged = self.store.publish(delivery_quality(type_trips(raw), max_share), "judged_trip_deliveries")
+        held = of_deliveries(raw, judged.where("not accepted"))
+        if self.store.exists(HELD):  # deliveries that aren't judged anew stay held
+            held = held.unionByName(of_deliveries(self.held(), judged, "left_anti"))
+        self.store.publish(held, HELD)
+        good = of_deliveries(raw, judged.where("accepted"))
+        fact = self.trips.merge(fact_rows(stage_typed(type_trips(good)), dim), newest=True).fact()
+        trips = fact.groupBy(*[F.col(c).alias(f"_{c}") for c in DELIVERY]).agg(F.count_distinct("trip_id").alias("trips"))
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in DELIVERY]
+        return judged.join(trips, same, "left").select(*judged.columns, F.coalesce("trips", F.lit(0)).cast("bigint").alias("fact_trips"))
+
+    def held(self) -> DataFrame:
+        """Raw rows of the deliveries that were held back."""
+        return self.store.read(HELD)
+
+    def release(self, source_file: str, dim: DataFrame | None = None) -> TripState:
+        """Merge a file that was held back after all, where the fact has no newer landing of its trips."""
+        dim = self.dim() if dim is None else dim
+        chosen = F.col("source_file").eqNullSafe(F.lit(source_file))
+        state = self.trips.merge(fact_rows(stage_typed(type_trips(self.held().where(chosen))), dim), newest=True)
+        self.store.publish(self.held().where(~chosen), HELD)
+        return state
+
     def undo_load(self, raw: DataFrame, loaded_at: str, dim: DataFrame | None = None) -> DataFrame:
         """Take a load back out of the fact and the marts, restoring the trip versions that it replaced from ``raw``.
 

@@ -187,12 +187,12 @@ class TripTables:
         return found.select("trip_id", action, "undone_total_amount", "restored_loaded_at", "restored_total_amount")
 
     # -- marts -----------------------------------------------------------------
-    def rebuild_marts(self) -> TripState:
-        """Replaces both marts by ones built from the whole fact; later merges keep them current."""
+    def rebuild_marts(self, names: Collection[str] = tuple(MARTS)) -> TripState:
+        """Replaces marts (by default both) by ones built from the whole fact; later merges keep them current."""
         before = self.state()
         order, changes = before.snapshot.version + 1, {}
-        for name, mart in MARTS.items():
-            sums = partial_sums(mart, before.fact())
+        for name in names:
+            sums = partial_sums(MARTS[name], before.fact())
             table = TableState.of(sums.schema)
             changes[name] = replace(table, parts=tuple(self.tables.write(sums, name, table, order)))
         return TripState(self.tables, self.tables.commit(before.snapshot, changes))
