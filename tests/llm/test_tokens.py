@@ -129,3 +129,16 @@ def test_counts_of_whole_texts(spark):
     found = table(spark, odd_texts()).select("doc_id", token_counts(F.col("text"), file("piece_bpe_32k.model")).alias("n")).collect()
     expected = [(i, len((t or "").split()), sum(plain_count(w, vocabulary) for w in (t or "").split())) for i, t in odd_texts()]
     assert sorted((r.doc_id, *r.n) for r in found) == sorted(expected)
+
+
+def test_long_words_are_forgotten():
+    trie = PrefixScores(UnigramVocabulary({SPACE + "a": -1.0, "b": -2.0, "bb": -3.0}, -20.0))
+    trie.learn(["abb", "a" + "b" * 5000])
+    assert trie.counts["a" + "b" * 5000] == 2501
+    trie.learn(["ab"])
+    assert trie.counts == {"abb": 2, "ab": 2}
+
+
+def test_no_texts_to_count(spark):
+    found = table(spark, []).select("doc_id", token_counts(F.col("text"), file("piece_bpe_32k.model")).alias("n"))
+    assert found.collect() == []

@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+#: Longer pre-tokens, such as paragraphs written without spaces, rarely recur.
+LONGEST_HELD = 64
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,8 @@ class PrefixScores:
     New pre-tokens are taken in order, which visits their trie depth first.  The best
     score of every prefix on the open branch is held, so a prefix that many
     pre-tokens share is scored once; each pre-token's count is stored at its end.
-    Up to ``held`` counts are kept from one call to the next.
+    Up to ``held`` counts of pre-tokens of at most ``LONGEST_HELD`` characters are kept from one call
+    to the next, and those of longer ones until the next call, which bounds the memory.
     """
 
     def __init__(self, vocabulary: UnigramVocabulary, held: int = 500_000):
@@ -49,10 +52,14 @@ class PrefixScores:
         self._longest = max(map(len, self._scores), default=1)
         self._held = held
         self.counts: dict[str, int] = {}
+        self._passing: list[str] = []
 
     def learn(self, words: Iterable[str]) -> None:
         scores, unknown, longest = self._scores, self._unknown, self._longest
         words = set(words)
+        for word in self._passing:
+            self.counts.pop(word, None)
+        self._passing = [word for word in words if len(word) > LONGEST_HELD]
         if len(self.counts) + len(words - self.counts.keys()) > self._held:
             self.counts.clear()
         before, best = "", [(0.0, 0)]  # for each prefix: its score, and minus its number of tokens
