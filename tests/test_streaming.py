@@ -7,9 +7,11 @@ from tests.conftest import sf_dir
 from tripmart.operators.fact import fact_rows
 from tripmart.operators.marts import daily_revenue, hourly_zone_demand
 from tripmart.operators.staging import dim_zones, stage_landed, stage_zones
-from tripmart.sources.inputs import read_landed
+from tripmart.sources.inputs import TRIP_TABLES, read_landed
+from tripmart.sources.store import TableStore
 from tripmart.sources.trip_tables import TripTables
 from tripmart.streaming import jobs
+from tripmart.streaming.queries import landed_streams
 
 
 def _split_into_files(df, folder, parts):
@@ -106,3 +108,15 @@ def test_landing_report_names_unreadable_files(spark, scratch_dir):
         "yellow/yellow_tripdata_2024-01.parquet": (True, True, 2),
         "yellow/yellow_tripdata_2024-02.parquet": (False, False, 0),
     }
+
+
+def test_small_files_share_a_batch(spark, scratch_dir):
+    for name, frame in zip(TRIP_TABLES, read_landed(spark, sf_dir("sf0.001")).trips):
+        frame.repartition(5).write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    spark.read.parquet(f"{sf_dir('sf0.001')}/taxi_zones.parquet").write.parquet(f"{scratch_dir}/in/taxi_zones.parquet")
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    stream = jobs.file_stats_stream(landed_streams(spark, f"{scratch_dir}/in"), store, f"{scratch_dir}/ck")
+    stream.awaitTermination()
+    assert [name for name in os.listdir(f"{scratch_dir}/ck/commits") if name.isdigit()] == ["0"]
+    rows = sum(frame.count() for frame in read_landed(spark, f"{scratch_dir}/in").trips)
+    assert store.read(jobs.FILE_STATS).agg(F.sum("rows")).first()[0] == rows
