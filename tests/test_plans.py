@@ -1,8 +1,11 @@
 """Physical plan shape: zone lookups broadcast, no Python in the plan, filters and columns pushed to the scan."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
+from tripmart.operators.fact import stored_fact_rows
 from tripmart.plans import queries
 from tripmart.sources.trip_tables import TripTables
 
@@ -20,6 +23,14 @@ def test_fact_plan(spark):
     assert "WindowGroupLimit" in plan
 
 
+def test_a_stored_fact_is_shuffled_once(spark):
+    dim = queries.zone_dim(spark, sf_dir("sf0.001"))
+    staged = queries.staged(spark, sf_dir("sf0.001")).unionByName(queries.staged(spark, sf_dir("sf0.001")))
+    stored = stored_fact_rows(staged, dim)
+    assert re.findall(r"(?<!Broadcast)Exchange (\w+)", _plan(stored)) == ["rangepartitioning"]
+    assert sorted(map(str, stored.collect())) == sorted(map(str, queries.fact(spark, sf_dir("sf0.001")).collect()))
+
+
 def test_marts_aggregate_partially(spark):
     plan = _plan(queries.hourly_mart(spark, sf_dir("sf0.001")))
     assert plan.count("HashAggregate") >= 2
