@@ -67,6 +67,18 @@ def test_readers_see_whole_states_and_merges_append(spark, scratch_dir):
     check(spark, trips.state(), first + second + third)
 
 
+def test_trips_loaded_again_are_written_once(spark, scratch_dir):
+    first, second, third = loads()
+    trips = TripTables(spark, scratch_dir)
+    trips.merge(fact(spark, first + second))
+    trips.rebuild_marts()
+    again = trips.merge(fact(spark, first + second))
+    assert len(os.listdir(f"{scratch_dir}/fct_taxi_trips")) == 2  # one folder for each merge, none for compacted rows
+    assert not any(p.changes for p in again.snapshot.tables["fct_taxi_trips"].parts)
+    check(spark, again, first + second)
+    check(spark, trips.merge(fact(spark, second + third)), first + second + third)  # January keeps trips that this load leaves alone
+
+
 def test_loads_in_any_order_give_the_newest_versions(spark, scratch_dir):
     first, second, third = loads()
     for name, order in (("a", (third, first, second)), ("b", (second, third, first))):
