@@ -31,6 +31,13 @@ def test_a_stored_fact_is_shuffled_once(spark):
     assert sorted(map(str, stored.collect())) == sorted(map(str, queries.fact(spark, sf_dir("sf0.001")).collect()))
 
 
+def test_rejected_rows_are_found_without_packing_fields(spark):
+    rejected = queries.rejected_trip_rows(spark, sf_dir("sf0.001"))
+    staged = spark.table("quarantine_stg_yellow_taxi_trips")
+    assert "variant" not in _plan(staged)
+    assert rejected.count() + staged.count() == queries.raw_rows(spark, sf_dir("sf0.001")).count()
+
+
 def test_marts_aggregate_partially(spark):
     plan = _plan(queries.hourly_mart(spark, sf_dir("sf0.001")))
     assert plan.count("HashAggregate") >= 2

@@ -118,7 +118,7 @@ def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the trips as a view and return the quarantine table written beside it."""
     wh = _warehouse(spark, "quarantine")
-    wh.stage(raw_rows(spark, folder))
+    wh.stage(type_landed_frames(read_landed(spark, folder).trips))
     return wh.store.read(QUARANTINE)
 
 

@@ -130,10 +130,12 @@ class Warehouse:
         return self.spark.table(self.view_prefix + STAGED_ZONES_VIEW)
 
     # -- staging ---------------------------------------------------------------
-    def stage(self, raw: DataFrame | None = None, write_quarantine: bool = True) -> DataFrame:
-        """Register staged trips as a view over raw and write rejected rows to the quarantine."""
-        raw = self.raw() if raw is None else raw
-        typed = type_trips(raw)
+    def stage(self, typed: DataFrame | None = None, write_quarantine: bool = True) -> DataFrame:
+        """Register staged trips as a view and write rejected rows to the quarantine.
+
+        ``typed`` has the typed fields of raw rows, by default those of the raw table.
+        """
+        typed = type_trips(self.raw()) if typed is None else typed
         staged = stage_typed(typed)
         staged.createOrReplaceTempView(self.view_prefix + STAGED_TRIPS_VIEW)
         if write_quarantine:
