@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.conftest import sf_dir
 from tripmart.operators.fact import stored_fact_rows
 from tripmart.plans import queries
+from tripmart.plans.warehouse import rows_of_load
 from tripmart.sources.trip_tables import TripTables
 
 
@@ -38,6 +39,14 @@ def test_rejected_rows_are_found_without_packing_fields(spark):
     assert rejected.count() + staged.count() == queries.raw_rows(spark, sf_dir("sf0.001")).count()
 
 
+def test_a_load_skips_the_files_of_others(spark):
+    raw, second = queries.raw_rows(spark, sf_dir("sf0.001")), "2024-03-01 02:15:00"
+    found = rows_of_load(raw, second)
+    assert "GreaterThanOrEqual(source_file" in _plan(found)
+    assert found.count() == raw.where(F.col("loaded_at") == F.lit(second).cast("timestamp_ntz")).count() > 0
+    assert rows_of_load(raw, "2030-01-01 00:00:00").count() == 0
+
+
 def test_marts_aggregate_partially(spark):
     plan = _plan(queries.hourly_mart(spark, sf_dir("sf0.001")))
     assert plan.count("HashAggregate") >= 2

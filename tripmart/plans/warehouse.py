@@ -73,6 +73,16 @@ class RefreshResult:
         return self
 
 
+def rows_of_load(raw: DataFrame, loaded_at: str) -> DataFrame:
+    """One load's rows.
+
+    A scan can't skip data by a time without a zone, but it skips that of trip files beyond the load's first and last.
+    """
+    rows, file = raw.where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz")), F.col("source_file")
+    first, last = rows.agg(F.min(file), F.max(file)).first()
+    return rows.where(file.between(F.lit(first), F.lit(last)) | file.isNull())
+
+
 class Warehouse:
     """Tables of one warehouse under ``root`` (a folder every executor can reach)."""
 
@@ -175,7 +185,7 @@ class Warehouse:
     def merge_load(self, raw: DataFrame, loaded_at: str, dim: DataFrame | None = None) -> TripState:
         """Merge one load's raw rows into the fact and the marts and note the load as merged, in one change."""
         dim = self.dim() if dim is None else dim
-        batch = raw.where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz"))
+        batch = rows_of_load(raw, loaded_at)
         notes = {"loads": self.state().note("loads") | {loaded_at}}
         return self.trips.merge(stored_fact_rows(stage_typed(type_trips(batch)), dim), notes=notes)
 
