@@ -8,7 +8,7 @@ from tests.conftest import sf_dir
 from tripmart.operators.fact import stored_fact_rows
 from tripmart.plans import queries
 from tripmart.plans.warehouse import rows_of_load
-from tripmart.sources.trip_tables import TripTables
+from tripmart.sources.trip_tables import TripTables, newest_by_file
 
 
 def _plan(df) -> str:
@@ -47,6 +47,16 @@ def test_a_load_skips_the_files_of_others(spark):
     assert rows_of_load(raw, "2030-01-01 00:00:00").count() == 0
 
 
+def test_only_trip_files_with_changes_are_shuffled(spark):
+    fact = queries.fact(spark, sf_dir("sf0.001"))
+    january = fact.where(F.col("source_file").contains("yellow_tripdata_2024-01")).withColumn("fare_amount", F.lit(1.0))
+    old, new = (x.withColumns({"_order": F.lit(n), "_removed": F.lit(False)}) for n, x in enumerate((fact, january)))
+    found = newest_by_file(old.unionByName(new), new).localCheckpoint()
+    moved = newest_by_file(old, new)
+    assert re.findall(r"Exchange (rangepartitioning|hashpartitioning\(trip_id)", _plan(moved)).count("rangepartitioning") == 1
+    assert found.count() == fact.count() and found.where("fare_amount = 1.0 and _order = 1").count() == january.count()
+
+
 def test_marts_aggregate_partially(spark):
     plan = _plan(queries.hourly_mart(spark, sf_dir("sf0.001")))
     assert plan.count("HashAggregate") >= 2

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.columns import file_month
+from tripmart.operators.dedup import file_place
 from tripmart.operators.marts import DAILY_MART, HOURLY_MART, mart_rows, merged_sums, partial_sums
 from tripmart.operators.merge import sync_schema
 from tripmart.sources.snapshots import ConcurrentChange, Part, Snapshot, SnapshotTables, TableState
@@ -47,6 +48,18 @@ def _as_written(rows: DataFrame, order: int) -> DataFrame:
     return rows.withColumns({"_order": F.lit(order).cast("bigint"), "_removed": F.lit(False), _MONTH: month_key()})
 
 
+def newest_by_file(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The newest rows of each trip, less removed trips, with the rows of a trip file side by side.
+
+    Only trip files that ``changes`` has can hold several versions of a trip; rows of all others stay where they are.
+    """
+    files = F.broadcast(changes.select(F.col("source_file").alias("_file")).distinct())  # names only
+    changed = F.col("source_file").eqNullSafe(F.col("_file"))
+    newest = F.rank().over(Window.partitionBy(*file_place()).orderBy(F.col("_order").desc()))
+    versions = rows.join(files, changed, "left_semi").repartitionByRange(*file_place()).withColumn("_rank", newest)
+    return rows.join(files, changed, "left_anti").unionByName(versions.where("_rank = 1 and not _removed").drop("_rank"))
+
+
 class TripState:
     """The fact and the marts as one snapshot has them; later changes don't show."""
 
@@ -182,7 +195,7 @@ class TripTables:
         before = self.state()
         undone = before.fact().where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz"))
         restored = others.join(undone.select("trip_id"), "trip_id", "left_semi").select(*others.columns)
-        gone = undone.join(others.select("trip_id"), "trip_id", "left_anti").select("trip_id", "source_file")
+        gone = undone.join(others.select("trip_id"), "trip_id", "left_anti").select("trip_id", "source_file", "source_row_number")
         notes = {"undone": before.note("undone") | {loaded_at}, "loads": before.note("loads") - {loaded_at}}
         after = self._merge(before, restored, notes, gone.distinct())
         held = after.fact().select("trip_id", F.col("loaded_at").alias("restored_loaded_at"), F.col("total_amount").alias("restored_total_amount"))
@@ -232,6 +245,15 @@ class TripTables:
             left.unpersist()
         return [*kept, *(replace(p, changes=False) for p in newest)]
 
+    def _compacted(self, before: TripState, table: TableState, months: Collection[str], order: int) -> list[Part]:
+        """Writes months as one new part each."""
+        parts = [p for p in table.parts if p.group in months]
+        changes = self.tables.read(table, [p for p in parts if p.changes], _CHANGE)
+        if not changes.where("_removed and source_row_number is null").isEmpty():  # removed by trip_id alone
+            return self.tables.write(_as_written(before.fact(months), order), FACT, table, order, _MONTH)
+        rows = newest_by_file(self.tables.read(table, parts, _CHANGE), changes).select(*table.schema.names)
+        return self.tables.write(_as_written(rows, order), FACT, table, order, _MONTH, gather=False)
+
     def compact(self, share: float = 0.0, mart_parts: int = 16, rewrite: bool = True) -> TripState:
         """Settles months whose changes have over ``share`` of the size of their other files, without changing a row.
 
@@ -252,7 +274,7 @@ class TripTables:
             parts = [p for found in settled.values() for p in found or ()]
             whole = {month for month in due if settled.get(month) is None}
             if whole:
-                parts += self.tables.write(_as_written(before.fact(whole), order), FACT, table, order, _MONTH)
+                parts += self._compacted(before, table, whole, order)
             changes[FACT] = replace(table, parts=(*(p for p in table.parts if p.group not in due), *parts))
         for name, mart in MARTS.items():
             if before.has(name) and len(before.snapshot.tables[name].parts) > mart_parts:
