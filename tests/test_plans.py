@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from tripmart.operators.fact import stored_fact_rows
+from tripmart.operators.feed import load_changes
 from tripmart.plans import queries
 from tripmart.plans.warehouse import rows_of_load
 from tripmart.sources.trip_tables import TripTables, newest_by_file
@@ -57,6 +58,13 @@ def test_only_trip_files_with_changes_are_shuffled(spark):
     assert found.count() == fact.count() and found.where("fare_amount = 1.0 and _order = 1").count() == january.count()
 
 
+def test_changes_are_found_with_one_shuffle(spark):
+    staged = queries.staged(spark, sf_dir("sf0.001"))
+    changes = load_changes(staged.unionByName(staged))
+    assert re.findall(r"Exchange (\w+\(\w+)", _plan(changes)) == ["hashpartitioning(trip_id"]
+    assert changes.where("change = 'insert'").count() == staged.select("trip_id").distinct().count()
+
+
 def test_marts_aggregate_partially(spark):
     plan = _plan(queries.hourly_mart(spark, sf_dir("sf0.001")))
     assert plan.count("HashAggregate") >= 2

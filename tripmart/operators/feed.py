@@ -22,7 +22,8 @@ def load_changes(staged: DataFrame, known: DataFrame | None = None) -> DataFrame
     trips = staged.select(*columns, F.lit(True).alias("_new"))
     if known is not None:
         trips = trips.unionByName(known.select(*columns, F.lit(False).alias("_new")))
-    trips = trips.dropDuplicates(["trip_id", "loaded_at"])
+    # one shuffle brings a trip's versions together, both to drop repeats and to compare them
+    trips = trips.repartition("trip_id").dropDuplicates(["trip_id", "loaded_at"])
     before = F.lag(F.struct(*FEED_FIELDS)).over(Window.partitionBy("trip_id").orderBy("loaded_at"))
     trips = trips.withColumn("_before", before)
     differing = [F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in sorted(FEED_FIELDS)]
