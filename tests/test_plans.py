@@ -9,7 +9,7 @@ from tripmart.operators.fact import stored_fact_rows
 from tripmart.operators.feed import load_changes
 from tripmart.plans import queries
 from tripmart.plans.warehouse import rows_of_load
-from tripmart.sources.trip_tables import TripTables, newest_by_file
+from tripmart.sources.trip_tables import TripTables, newest_by_file, split_by_file
 
 
 def _plan(df) -> str:
@@ -58,6 +58,17 @@ def test_only_trip_files_with_changes_are_shuffled(spark):
     assert found.count() == fact.count() and found.where("fare_amount = 1.0 and _order = 1").count() == january.count()
 
 
+def test_a_load_of_new_files_leaves_stored_trips_where_they_are(spark, scratch_dir):
+    fact, trips = queries.fact(spark, sf_dir("sf0.001")), TripTables(spark, scratch_dir, compact_share=10)
+    newer = F.col("source_file").contains("/v2/")
+    trips.merge(fact.where(~newer))
+    found = trips.merge(fact.where(newer)).fact()
+    assert "BroadcastExchange HashedRelationBroadcastMode(List(input[0, string, true])" not in _plan(found)  # no keys of trips
+    touched, others = split_by_file(fact.where(~newer), fact.where(newer))
+    assert touched.isEmpty() and others.count() == fact.where(~newer).count()
+    assert found.exceptAll(fact).isEmpty() and found.count() == fact.count()
+
+
 def test_changes_are_found_with_one_shuffle(spark):
     staged = queries.staged(spark, sf_dir("sf0.001"))
     changes = load_changes(staged.unionByName(staged))

@@ -48,16 +48,33 @@ def _as_written(rows: DataFrame, order: int) -> DataFrame:
     return rows.withColumns({"_order": F.lit(order).cast("bigint"), "_removed": F.lit(False), _MONTH: month_key()})
 
 
-def newest_by_file(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """The newest rows of each trip, less removed trips, with the rows of a trip file side by side.
+def split_by_file(rows: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of trip files that ``changes`` has, and those of all others.
 
-    Only trip files that ``changes`` has can hold several versions of a trip; rows of all others stay where they are.
+    Every version of a trip comes from the same file, so only the first can hold versions of the changed trips.
     """
     files = F.broadcast(changes.select(F.col("source_file").alias("_file")).distinct())  # names only
     changed = F.col("source_file").eqNullSafe(F.col("_file"))
+    return rows.join(files, changed, "left_semi"), rows.join(files, changed, "left_anti")
+
+
+def trip_ids(rows: DataFrame) -> DataFrame:
+    """The trips of a load, for joins.
+
+    A scan looks far smaller to Spark than its keys are, which would send those of a large load through the driver.
+    """
+    return rows.select("trip_id").hint("merge")
+
+
+def newest_by_file(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The newest rows of each trip, less removed trips, with the rows of a trip file side by side.
+
+    Rows of trip files that ``changes`` doesn't have stay where they are.
+    """
+    touched, others = split_by_file(rows, changes)
     newest = F.rank().over(Window.partitionBy(*file_place()).orderBy(F.col("_order").desc()))
-    versions = rows.join(files, changed, "left_semi").repartitionByRange(*file_place()).withColumn("_rank", newest)
-    return rows.join(files, changed, "left_anti").unionByName(versions.where("_rank = 1 and not _removed").drop("_rank"))
+    versions = touched.repartitionByRange(*file_place()).withColumn("_rank", newest)
+    return others.unionByName(versions.where("_rank = 1 and not _removed").drop("_rank"))
 
 
 class TripState:
@@ -85,8 +102,9 @@ class TripState:
             newest = F.rank().over(Window.partitionBy("trip_id").orderBy(F.col("_order").desc()))
             newest = changes.withColumn("_rank", newest).where("_rank = 1 and not _removed").select(*table.schema.names)
             first = self._tables.read(table, [p for p in parts if p.group in changed and not p.changes])
-            first = first.join(changes.select("trip_id"), "trip_id", "left_anti").select(*table.schema.names)
-            found = [*(found if len(changed) < len({p.group for p in parts}) else []), first, newest]
+            touched, others = split_by_file(first.select(*table.schema.names), changes)
+            kept = touched.join(trip_ids(changes), "trip_id", "left_anti").select(*table.schema.names)
+            found = [*(found if len(changed) < len({p.group for p in parts}) else []), others, kept, newest]
         return reduce(DataFrame.unionByName, found)
 
     def mart(self, name: str) -> DataFrame:
@@ -166,18 +184,26 @@ class TripTables:
 
     def _follow(self, before: TripState, table: TableState, added: list[Part], order: int) -> dict[str, TableState]:
         """The marts with the new rows added and the rows of the same trips taken out."""
-        new = self.tables.read(table, added, _CHANGE)
+        marts = {name: mart for name, mart in MARTS.items() if before.has(name)}
+        used = {"is_airport_trip"}.union(*((*mart.keys, *mart.measures) for mart in marts.values()))
+        columns = [c for c in table.schema.names if c in used]
+        new = self.tables.read(table, added, _CHANGE).where("not _removed").select(*columns)
         changed = [p for p in added if p.changes]
         old = None
         if changed:
-            ids = self.tables.read(table, changed).select("trip_id")
-            old = sync_schema(before.fact({p.group for p in changed}).join(ids, "trip_id", "left_semi"), table.schema)
+            load = self.tables.read(table, changed)
+            touched, _ = split_by_file(before.fact({p.group for p in changed}), load)
+            old = sync_schema(touched.join(trip_ids(load), "trip_id", "left_semi"), table.schema).select(*columns)
+            old = old.persist(StorageLevel.MEMORY_AND_DISK)  # read for each mart
         changes = {}
-        for name, mart in MARTS.items():
-            if before.has(name):
+        try:
+            for name, mart in marts.items():
                 held = before.snapshot.tables[name]
-                sums = partial_sums(mart, new.where("not _removed").select(*table.schema.names), old)
+                sums = partial_sums(mart, new, old)
                 changes[name] = replace(held, parts=(*held.parts, *self.tables.write(sums, name, held, order)))
+        finally:
+            if old is not None:
+                old.unpersist()
         return changes
 
     def _retyped(self, before: TripState, schema: T.StructType) -> TripState:
@@ -194,12 +220,17 @@ class TripTables:
         """
         before = self.state()
         undone = before.fact().where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz"))
-        restored = others.join(undone.select("trip_id"), "trip_id", "left_semi").select(*others.columns)
-        gone = undone.join(others.select("trip_id"), "trip_id", "left_anti").select("trip_id", "source_file", "source_row_number")
         notes = {"undone": before.note("undone") | {loaded_at}, "loads": before.note("loads") - {loaded_at}}
-        after = self._merge(before, restored, notes, gone.distinct())
-        held = after.fact().select("trip_id", F.col("loaded_at").alias("restored_loaded_at"), F.col("total_amount").alias("restored_total_amount"))
-        found = undone.select("trip_id", F.col("total_amount").alias("undone_total_amount")).distinct().join(held.distinct(), "trip_id", "left")
+        kept = others.persist(StorageLevel.MEMORY_AND_DISK)  # read twice
+        try:
+            restored = kept.join(undone.select("trip_id"), "trip_id", "left_semi").select(*others.columns)
+            gone = undone.join(kept.select("trip_id"), "trip_id", "left_anti").select("trip_id", "source_file", "source_row_number")
+            after = self._merge(before, restored, notes, gone.distinct())
+        finally:
+            kept.unpersist()
+        held, _ = split_by_file(after.fact(), undone)
+        held = held.select("trip_id", F.col("loaded_at").alias("restored_loaded_at"), F.col("total_amount").alias("restored_total_amount"))
+        found = undone.select("trip_id", F.col("total_amount").alias("undone_total_amount")).join(held, "trip_id", "left").distinct()
         action = F.when(F.col("restored_loaded_at").isNull(), "removed").otherwise("restored").alias("action")
         return found.select("trip_id", action, "undone_total_amount", "restored_loaded_at", "restored_total_amount")
 
