@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.staging import type_trips
 from tripmart.sources import landing
-from tripmart.sources.landing import load_report, read_trip_files, scan_trip_files
+from tripmart.sources.landing import load_report, month_selector, read_trip_files, relative_file, scan_trip_files
 from tripmart.sources.zones import load_zone_seed
 
 
@@ -110,3 +110,11 @@ def test_errors_that_are_not_damage_are_raised(spark, scratch_dir):
     other = spark.createDataFrame([], "VendorID string").schema  # the file holds numbers
     with pytest.raises(Exception, match="MISMATCH"):
         landing._damaged(spark, os.path.join(scratch_dir, "yellow/2024-01/v2"), other, files)
+
+
+def test_file_names_are_found_without_searching_by_pattern(spark):
+    paths = ["file:/in/a/b%20c+d.parquet", "file:///in/a/b%20c+d.parquet", "hdfs://host:8020/in/x=02:15/e.parquet", "viewfs://store/in/%C3%A9.parquet"]
+    rows = spark.createDataFrame([((p,),) for p in paths], "_metadata struct<file_path string>").select(relative_file(spark, "/in").alias("file"))
+    assert [r.file for r in rows.collect()] == ["a/b c+d.parquet", "a/b c+d.parquet", "x=02:15/e.parquet", "é.parquet"]
+    for column in (relative_file(spark, "/in"), month_selector(["2024-01"])):  # every row pays for these
+        assert "regexp" not in str(column)

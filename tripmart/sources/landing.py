@@ -48,7 +48,7 @@ def month_selector(months: Sequence[str] | None, source_file: Column | str = "so
     if months is None:
         return F.lit(True)
     col = F.col(source_file) if isinstance(source_file, str) else source_file
-    base = F.regexp_extract(col, r"([^/]*)$", 1)
+    base = F.substring_index(col, "/", -1)
     anywhere, in_name = (reduce(lambda a, b: a | b, [c.contains(f"{FILE_MONTH_MARKER}{m}") for m in months], F.lit(False)) for c in (col, base))
     return anywhere & in_name
 
@@ -135,9 +135,14 @@ def relative_file(spark: SparkSession, root: str) -> Column:
     _, qroot = _fs_and_root(spark, root)
     # _metadata.file_path is a URI whose scheme and authority may be spelled
     # 'file:/' or 'file:///'; compare %-escaped paths only ('+' stays literal).
+    # Every row pays for this, so it searches by plain text, and decodes only escaped names.
     prefix = qroot.toUri().getRawPath().rstrip("/") + "/"
-    encoded = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
-    return F.url_decode(F.regexp_replace(F.substring(encoded, len(prefix) + 1, 1 << 20), r"\+", "%2B"))
+    uri = F.col("_metadata.file_path")
+    scheme = F.instr(uri, ":")
+    has_authority = F.substring(uri, scheme + 1, F.lit(2)) == "//"
+    path = F.when(has_authority, F.position(F.lit("/"), uri, scheme + 3)).otherwise(scheme + 1)
+    encoded = F.substring(uri, path + len(prefix), F.lit(1 << 20))
+    return F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
 
 
 def with_lineage(df: DataFrame, root: str, loaded_at=None) -> DataFrame:
